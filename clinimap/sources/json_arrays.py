@@ -18,7 +18,7 @@ _LAST_LINE = 2 ** 62
 
 
 def write_json_arrays(df: DataFrame, path: str, by: Sequence[str], order: Sequence,
-                      groups: DataFrame | None = None) -> None:
+                      groups: DataFrame | None = None, hidden: Sequence[str] = ()) -> None:
     """Write one JSON array file per distinct value of ``by`` below ``path``.
 
     Records are the remaining columns as JSON objects (nulls written as
@@ -26,7 +26,7 @@ def write_json_arrays(df: DataFrame, path: str, by: Sequence[str], order: Sequen
     group values that get an empty array ``[]``.
     """
     by = list(by)
-    fields = [c for c in df.columns if c not in by]
+    fields = [c for c in df.columns if c not in by and c not in hidden]
     record = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
     w = Window.partitionBy(*by).orderBy(*order)
     numbered = df.select(*by, record.alias("_json"), F.row_number().over(w).cast("long").alias("_line"))
