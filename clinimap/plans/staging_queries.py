@@ -43,6 +43,8 @@ def primary_specialty_cohort(spark: SparkSession, root: str) -> DataFrame:
 
 PRIMARY_SPECIALTY_COHORT_SQL = f"WITH {STAGING_CTES} SELECT * FROM cohort"
 
+CURRENT_RECORDS_SQL = f"WITH {STAGING_CTES} SELECT * FROM current_records"
+
 
 def flatten_registry_taxonomies(spark: SparkSession, root: str) -> DataFrame:
     return registry_taxonomies(registry.current_records(read_registry(spark, root)))
