@@ -238,3 +238,36 @@ FROM per
 
 def extract_delivery_report(spark: SparkSession, root: str) -> DataFrame:
     return registry.extract_delivery_report(read_registry(spark, root))
+
+
+def jdbc_url(spark: SparkSession, root: str) -> tuple[str, dict[str, str]]:
+    """The staging database: ``spark.clinimap.jdbc.url`` when set, else an in-process Derby database.
+
+    The in-process database lives in the driver's JVM, so it serves local
+    mode only; a cluster names a shared database in the setting.
+    """
+    import hashlib
+
+    url = spark.conf.get("spark.clinimap.jdbc.url", None)
+    driver = spark.conf.get("spark.clinimap.jdbc.driver", "org.apache.derby.jdbc.EmbeddedDriver")
+    if not url:
+        tag = hashlib.sha1(root.encode("utf-8")).hexdigest()[:12]
+        url = f"jdbc:derby:memory:clinimap_{tag};create=true"
+    return url, {"driver": driver}
+
+
+def staging_jdbc_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Reload both staging tables into the database, read them back and build the directory from them."""
+    from clinimap.operators.directory import build_directory
+    from clinimap.sources.jdbc import number_range_predicates, reload_table, scan_table
+
+    s = staged(spark, root)
+    url, props = jdbc_url(spark, root)
+    reload_table(s.taxonomies, url, "STG_TAXONOMY", props)
+    reload_table(s.addresses, url, "STG_ADDRESS", props)
+    predicates = number_range_predicates()
+    push_down = not url.startswith("jdbc:derby:")
+    taxonomies = scan_table(spark, url, "STG_TAXONOMY", props, predicates, push_down)
+    addresses = scan_table(spark, url, "STG_ADDRESS", props, predicates, push_down)
+    return build_directory(taxonomies, addresses)
+
