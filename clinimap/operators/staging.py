@@ -33,12 +33,16 @@ def keep_first_position(df: DataFrame, keys: Sequence[str], position: str = "pos
 
 def flatten_taxonomies(records: DataFrame, batch: Sequence[str] = ()) -> DataFrame:
     """One row per taxonomy element with its 0-based position; empty arrays give none."""
-    exploded = records.select(*batch, "number", "enumeration_type",
-                              F.col("basic.first_name").alias("first_name"),
-                              F.col("basic.last_name").alias("last_name"),
-                              F.posexplode("taxonomies").alias("position", "t"))
-    return exploded.select(*batch, "number", "position", "enumeration_type", "first_name", "last_name",
-                           F.col("t.*"))
+    # The provider's names ride inside each exploded element rather than
+    # beside the generator, which keeps nested-field pruning of ``basic``
+    # stable when later filters are pushed through staging windows.
+    elements = F.transform("taxonomies", lambda t, i: F.struct(
+        i.alias("position"), F.col("basic.first_name").alias("first_name"),
+        F.col("basic.last_name").alias("last_name"), t["code"].alias("code"), t["desc"].alias("desc"),
+        t["primary"].alias("primary"), t["state"].alias("state"), t["license"].alias("license")))
+    exploded = records.select(*batch, "number", "enumeration_type", F.explode(elements).alias("t"))
+    return exploded.select(*batch, "number", "t.position", "enumeration_type", "t.first_name", "t.last_name",
+                           "t.code", "t.desc", "t.primary", "t.state", "t.license")
 
 
 def stage_taxonomies(cohort: DataFrame, batch: Sequence[str] = ()) -> DataFrame:

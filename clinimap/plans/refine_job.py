@@ -92,7 +92,8 @@ def run(spark: SparkSession, registry_root: str, layers: Layers | None = None) -
     changes = _changes_after(seeds, offered)
     quarantined = hist.rejected.select(*[f.name for f in QUARANTINE.fields])
 
-    version = store.commits.next_version()
+    # A fresh run number, beyond the folders any earlier (possibly stopped) run left.
+    version = max(t.next_version() for t in (store.log, store.quarantine, store.commits))
     store.log.write(changes, version)
     store.quarantine.write(quarantined, version)
     store.commits.write(pending_extracts, version)
