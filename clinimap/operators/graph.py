@@ -17,17 +17,28 @@ from pyspark.sql import functions as F
 from clinimap.session import checkpoint_dir
 
 
+def _replicated(df: DataFrame, buckets: int) -> DataFrame:
+    return df.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+
+
 def connected_components(edges: DataFrame, node: str = "npi", via: str = "address_key",
-                         max_rounds: int = 100) -> DataFrame:
-    """One row per node: ``group_id`` (least node of its component) and ``group_size``."""
+                         max_rounds: int = 100, salt: int = 8) -> DataFrame:
+    """One row per node: ``group_id`` (least node of its component) and ``group_size``.
+
+    A key shared by a large share of nodes (a campus) makes its join partition
+    hot, so edges carry a salt drawn from the node and the one-row-per-key
+    side is replicated into every salt.
+    """
     spark = edges.sparkSession
     checkpoint_dir(spark)
-    links = edges.select(node, via).where(F.col(via).isNotNull()).distinct().checkpoint()
+    links = (edges.select(node, via).where(F.col(via).isNotNull()).distinct()
+             .withColumn("_salt", F.pmod(F.xxhash64(node), F.lit(salt)).cast("int"))
+             .checkpoint())
     labels = edges.select(node).distinct().withColumn("label", F.col(node)).checkpoint()
     for _ in range(max_rounds):
         via_label = (links.join(labels, node)
                      .groupBy(via).agg(F.min("label").alias("via_label")))
-        proposed = (links.join(via_label, via)
+        proposed = (links.join(_replicated(via_label, salt), [via, "_salt"])
                     .groupBy(node).agg(F.min("via_label").alias("proposed")))
         updated = (labels.join(proposed, node, "left")
                    .select(node, F.least("label", F.coalesce("proposed", "label")).alias("label"),
@@ -40,4 +51,6 @@ def connected_components(edges: DataFrame, node: str = "npi", via: str = "addres
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select(node, F.col("label").alias("group_id"), "group_size")
+    salted = labels.withColumn("_salt", F.pmod(F.xxhash64(node), F.lit(salt)).cast("int"))
+    return (salted.join(_replicated(sizes, salt), ["label", "_salt"])
+            .select(node, F.col("label").alias("group_id"), "group_size"))

@@ -79,15 +79,6 @@ def replay_history(accepted: DataFrame, extract_col: str = "extracted_at") -> Da
     return stamped.withColumn("updated_at", updated_at).select(*SILVER_COLUMNS)
 
 
-def change_log(accepted: DataFrame, extract_col: str = "extracted_at") -> DataFrame:
-    """The silver rows each extract inserted or updated, as of that extract."""
-    labelled = with_outcomes(accepted, extract_col).filter(F.col("outcome") != "unchanged")
-    w = Window.partitionBy(*KEY)
-    return (labelled.withColumn("ingested_at", F.min(extract_col).over(w))
-            .withColumn("updated_at", F.when(F.col("outcome") == "updated", F.col(extract_col)))
-            .select(F.col(extract_col).alias("committed_extract"), *SILVER_COLUMNS))
-
-
 def silver_from_log(log: DataFrame) -> DataFrame:
     """Silver as the latest logged row of each key."""
     w = Window.partitionBy(*KEY).orderBy(F.col("committed_extract").desc())

@@ -38,26 +38,31 @@ def harvest_shard_counts(spark: SparkSession, root: str) -> DataFrame:
     return harvest.shard_counts(_pages(spark, root), _shards(spark, root))
 
 
-def run_harvest(spark: SparkSession, root: str, out: str | None = None) -> tuple[DataFrame, str]:
+def run_harvest(spark: SparkSession, root: str, out: str | None = None) -> tuple[DataFrame, str, DataFrame]:
     """The harvest job for one capture: write per-run RI and MA extracts as JSON arrays.
 
     Each run writes into a new committed version folder, with one file per
     (run_id, extract_state) below it; runs without records for a state get
-    ``[]``.  Returns the extract rows and the folder written.
+    ``[]``.  The record counts per shard after the cohort filter and per
+    written extract are committed beside it as a small report table.
+    Returns the extract rows, the folder written and the report.
     """
     pages, shards = _pages(spark, root), _shards(spark, root)
     records = harvest.page_records(pages)
     extracts = harvest.raw_extracts(records, shards)
     table = VersionedTable(spark, out or working_dir(spark, "harvest_extracts"))
-    path = f"{table.path}/v={table.next_version()}"
+    version = table.next_version()
+    path = f"{table.path}/v={version}"
     groups = (pages.select("run_id").distinct()
               .select("run_id", F.explode(F.array(F.lit("MA"), F.lit("RI"))).alias("extract_state")))
     write_json_arrays(extracts, path, by=["run_id", "extract_state"], order=["shard_rank", "skip", "position"],
                       groups=groups, hidden=["shard_rank", "skip", "position"])
-    return extracts, path
+    reports = VersionedTable(spark, f"{table.path}-reports")
+    reports.write(harvest_report(extracts, records), version)
+    return extracts, path, reports.read(version)
 
 
-def harvest_report(extracts: DataFrame, records: DataFrame, shards: DataFrame) -> DataFrame:
+def harvest_report(extracts: DataFrame, records: DataFrame) -> DataFrame:
     """Record counts per shard after the cohort filter and per written extract."""
     per_shard = (records.filter(harvest.is_cohort()).groupBy("run_id", "shard_rank").count()
                  .select(F.lit("shard").alias("level"), "run_id", F.col("shard_rank").cast("string").alias("name"),
@@ -69,8 +74,7 @@ def harvest_report(extracts: DataFrame, records: DataFrame, shards: DataFrame) -
 
 def harvest_raw_extracts(spark: SparkSession, root: str) -> DataFrame:
     """Run the harvest job and return the extracted records it wrote."""
-    extracts, _ = run_harvest(spark, root)
-    return extracts
+    return run_harvest(spark, root)[0]
 
 
 RAW_EXTRACT_RECORD = T.StructType(list(HARVEST_RECORD.fields))
@@ -84,8 +88,7 @@ def read_raw_extracts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def reload_raw_extract_files(spark: SparkSession, root: str) -> DataFrame:
-    _, path = run_harvest(spark, root)
-    return read_raw_extracts(spark, path)
+    return read_raw_extracts(spark, run_harvest(spark, root)[1])
 
 
 # Reference SQL (DuckDB) for the stop rules and record extraction.

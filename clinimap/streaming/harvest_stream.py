@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from clinimap.operators.harvest import MAX_RECORDS, SHARD, page_records
 from clinimap.schemas import HARVEST_PAGES, HARVEST_RECORD
-from clinimap.streaming.sinks import BatchLog, ReplacingSink, read_stream
+from clinimap.streaming.sinks import BucketedLanding, ReplacingSink, read_stream
 
 RECORD_ROW = T.StructType([
     T.StructField("run_id", T.LongType()), T.StructField("shard_rank", T.IntegerType()),
@@ -25,13 +25,13 @@ RECORD_ROW = T.StructType([
 def page_records_stream(spark: SparkSession, source: str, out: str, pattern: str = "*.parquet",
                         max_files: int | None = None, max_records: int = MAX_RECORDS) -> DataFrame:
     """Run the page stream over everything available; return the records of all kept pages."""
-    landing = BatchLog(spark, f"{out}/landing", HARVEST_PAGES)
+    landing = BucketedLanding(spark, f"{out}/landing", HARVEST_PAGES, list(SHARD))
     records = ReplacingSink(spark, f"{out}/records", RECORD_ROW, SHARD)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         landing.write(batch_id, batch)
         touched = batch.select(*SHARD).distinct()
-        pages = landing.read().drop("_batch").join(touched, list(SHARD), "left_semi")
+        pages = landing.rows_for(touched)
         records.write(batch_id, page_records(pages, max_records), touched)
 
     query = (read_stream(spark, HARVEST_PAGES, source, pattern, max_files).writeStream

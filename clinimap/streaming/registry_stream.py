@@ -5,8 +5,9 @@
   late row of an older extract never replaces a newer one.
 * :func:`silver_upsert` maintains silver from the stream.  Silver rows of a
   provider depend only on that provider's rows across extracts, so each
-  micro-batch lands its rows, replays the history of just the providers it
-  touched, and replaces their silver and quarantine rows.
+  micro-batch lands its rows (bucketed by provider number), replays the
+  history of just the providers it touched, and replaces their silver and
+  quarantine rows.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from clinimap.operators.registry import latest_per_key
 from clinimap.plans.layers import QUARANTINE
 from clinimap.plans.refine_flow import history_from_registry
 from clinimap.schemas import REGISTRY_RECORD, SILVER
-from clinimap.streaming.sinks import BatchLog, ReplacingSink, read_stream
+from clinimap.streaming.sinks import BatchLog, BucketedLanding, ReplacingSink, read_stream
 
 RECORD_COLUMNS = [f.name for f in REGISTRY_RECORD.fields]
 
@@ -46,7 +47,7 @@ def current_registry(spark: SparkSession, source: str, out: str, pattern: str =
 def silver_upsert(spark: SparkSession, source: str, out: str, pattern: str = "*.parquet",
                   max_files: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Maintain silver and its quarantine from the stream; return both after all available input."""
-    landing = BatchLog(spark, f"{out}/landing", REGISTRY_RECORD)
+    landing = BucketedLanding(spark, f"{out}/landing", REGISTRY_RECORD, ["number"])
     silver_sink = ReplacingSink(spark, f"{out}/silver", T.StructType([
         T.StructField("number", T.StringType()), *SILVER.fields]), ["number"])
     quarantine_sink = ReplacingSink(spark, f"{out}/quarantine", T.StructType([
@@ -55,8 +56,9 @@ def silver_upsert(spark: SparkSession, source: str, out: str, pattern: str = "*.
     def sink(batch: DataFrame, batch_id: int) -> None:
         landing.write(batch_id, batch)
         touched = batch.select("number").distinct()
-        rows = landing.read().drop("_batch").join(touched, "number", "left_semi")
+        rows = landing.rows_for(touched)
         hist = history_from_registry(rows)
+        hist.flagged = hist.flagged.checkpoint()
         silver_rows = hist.silver().withColumn("number", F.col("npi"))
         rejected = hist.rejected.withColumn("number", F.col("npi"))
         silver_sink.write(batch_id, silver_rows, touched)

@@ -55,6 +55,53 @@ class BatchLog:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
 
+class BucketedLanding:
+    """Landed stream rows partitioned by a hash bucket of their key columns.
+
+    Reading back the rows of the keys a micro-batch touched then scans only
+    the touched buckets: the semi-join on (bucket, keys) prunes partitions
+    dynamically, instead of rescanning every landed row each batch.  A batch
+    is visible once its commit marker exists; if a stop falls between the
+    row write and the marker, the replayed batch lands its rows again, which
+    readers absorb because landed copies are deduplicated downstream.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str],
+                 buckets: int = 256):
+        self.spark = spark
+        self.path = path
+        self.keys = list(keys)
+        self.buckets = buckets
+        self.columns = [f.name for f in schema.fields]
+        self.schema = T.StructType([*schema.fields, T.StructField(BATCH_COL, T.LongType()),
+                                    T.StructField("_bucket", T.IntegerType())])
+        self.commits = VersionedTable(spark, f"{path}/_commits",
+                                      T.StructType([T.StructField(BATCH_COL, T.LongType())]))
+
+    def _bucket(self):
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+
+    def write(self, batch_id: int, df: DataFrame) -> None:
+        version = batch_version(batch_id)
+        if version in self.commits.versions():
+            return
+        rows = (df.select(*self.columns).withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
+                .withColumn("_bucket", self._bucket()))
+        rows.write.mode("append").partitionBy("_bucket").parquet(f"{self.path}/rows")
+        self.commits.write(self.spark.createDataFrame([(batch_id,)], f"{BATCH_COL} long"), version)
+
+    def rows_for(self, keys: DataFrame) -> DataFrame:
+        """Landed rows of the given keys, from committed batches only."""
+        committed = [int(v) for v in self.commits.versions()]
+        if not committed:
+            return self.spark.createDataFrame([], self.schema).select(*self.columns)
+        landed = self.spark.read.schema(self.schema).parquet(f"{self.path}/rows")
+        wanted = keys.select(*self.keys).distinct().withColumn("_bucket", self._bucket())
+        return (landed.filter(F.col(BATCH_COL).isin(committed))
+                .join(wanted, ["_bucket", *self.keys], "left_semi")
+                .select(*self.columns))
+
+
 class ReplacingSink:
     """Result rows grouped by key; each key's rows are those of the latest batch that touched it.
 

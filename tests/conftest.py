@@ -10,11 +10,11 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from clinimap.session import build_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def spark():
+    from clinimap.session import build_session
+
     scratch = tempfile.mkdtemp(prefix="clinimap-tests-")
     session = build_session("clinimap-tests", master="local[*]", shuffle_partitions=8, conf={
         "spark.checkpoint.dir": f"{scratch}/checkpoints",
