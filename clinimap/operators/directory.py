@@ -11,6 +11,7 @@ from clinimap.functions.formatting import address_line, distance_label
 from clinimap.functions.geo import haversine_miles
 from clinimap.functions.text import full_name, normalize_query, search_blob
 from clinimap.operators.ranking import paginate, top_n, with_global_rank
+from clinimap.operators.staging import stage_addresses
 
 # States served by the directory.
 DIRECTORY_STATES = ("MA", "RI")
@@ -57,6 +58,25 @@ def build_directory(taxonomies: DataFrame, addresses: DataFrame,
         F.col("latitude").cast("double").alias("lat"), F.col("longitude").cast("double").alias("lon"))
 
 
+def directory_from_cohort(cohort: DataFrame, states: Sequence[str] = DIRECTORY_STATES) -> DataFrame:
+    """The directory built straight from cohort records, without the staging self-join.
+
+    Equal to :func:`build_directory` over the cohort's staging tables: every
+    cohort record has at least one taxonomy element (the one that put it in
+    the cohort) and all its staged taxonomy rows carry the record's names,
+    so joining them to the record's addresses only attaches those names.
+    Carrying the names through the address flattening saves a second pass
+    over the registry and a join shuffle.
+    """
+    places = practice_locations(stage_addresses(cohort, names=True), states)
+    distinct = places.select("first_name", "last_name", "address_1", "city", "state", "postal_code",
+                             "latitude", "longitude").distinct()
+    return distinct.select(
+        "first_name", "last_name", full_name("first_name", "last_name").alias("name"),
+        F.col("address_1").alias("addr1"), "city", "state", F.col("postal_code").alias("zip"),
+        F.col("latitude").cast("double").alias("lat"), F.col("longitude").cast("double").alias("lon"))
+
+
 def namesake_collisions(taxonomies: DataFrame, addresses: DataFrame,
                         states: Sequence[str] = DIRECTORY_STATES) -> DataFrame:
     """Name-and-address groups that hold two or more distinct provider numbers."""

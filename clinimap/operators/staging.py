@@ -55,26 +55,36 @@ def stage_taxonomies(cohort: DataFrame, batch: Sequence[str] = ()) -> DataFrame:
             .select(*batch, "number", "first_name", "last_name", "taxonomy_code", "specialty", "is_primary"))
 
 
-def flatten_addresses(records: DataFrame, batch: Sequence[str] = (), extra: Sequence[str] = ()) -> DataFrame:
+NAME_FIELDS = ("first_name", "last_name")
+
+
+def flatten_addresses(records: DataFrame, batch: Sequence[str] = (), extra: Sequence[str] = (),
+                      names: bool = False) -> DataFrame:
     """One row per address element, standardized: spaces trimmed, city/state/purpose upper-cased.
 
-    ``extra`` lists further address fields carried unchanged.
+    ``extra`` lists further address fields carried unchanged; ``names``
+    carries the record's first and last name into every row.
     """
-    exploded = records.select(*batch, "number", F.posexplode("addresses").alias("position", "a"))
-    fields = [standardize_text(F.col(f"a.{f}"), upper=f in UPPER_FIELDS).alias(f) for f in ADDRESS_FIELDS]
-    carried = [F.col(f"a.{f}").alias(f) for f in (*extra, "latitude", "longitude")]
-    return exploded.select(*batch, "number", "position", *fields, *carried)
+    carried_names = [F.col(f"basic.{n}").alias(n) for n in NAME_FIELDS] if names else []
+    elements = F.transform("addresses", lambda a, i: F.struct(
+        i.alias("position"), *carried_names,
+        *[standardize_text(a[f], upper=f in UPPER_FIELDS).alias(f) for f in ADDRESS_FIELDS],
+        *[a[f].alias(f) for f in (*extra, "latitude", "longitude")]))
+    exploded = records.select(*batch, "number", F.explode(elements).alias("a"))
+    return exploded.select(*batch, "number", "a.*")
 
 
-def stage_addresses(cohort: DataFrame, batch: Sequence[str] = ()) -> DataFrame:
+def stage_addresses(cohort: DataFrame, batch: Sequence[str] = (), names: bool = False) -> DataFrame:
     """Staging address rows: one per (number, street, postal code, purpose).
 
     Suite, city, state and coordinates are outside the key, so a second
     suite at one street is dropped; the survivor is the earliest element.
+    ``names`` keeps the provider's names on each row (for the directory).
     """
-    flat = flatten_addresses(cohort, batch)
+    flat = flatten_addresses(cohort, batch, names=names)
+    kept = [*NAME_FIELDS] if names else []
     return (keep_first_position(flat, [*batch, *ADDRESS_KEY])
-            .select(*batch, "number", *ADDRESS_FIELDS, "latitude", "longitude"))
+            .select(*batch, "number", *ADDRESS_FIELDS, "latitude", "longitude", *kept))
 
 
 def registry_taxonomies(current: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinimap.operators.directory import build_directory
+from clinimap.operators.directory import build_directory, directory_from_cohort
 from clinimap.operators.registry import NEUROLOGY_CODE, primary_specialty_cohort
 from clinimap.operators.staging import stage_addresses, stage_taxonomies
 from clinimap.sources.tables import read_registry
@@ -20,6 +20,10 @@ class Staged:
     addresses: DataFrame
 
     def directory(self) -> DataFrame:
+        """The directory of the cohort (the fused plan equal to joining the staging tables)."""
+        return directory_from_cohort(self.cohort)
+
+    def directory_by_join(self) -> DataFrame:
         return build_directory(self.taxonomies, self.addresses)
 
 

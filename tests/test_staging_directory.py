@@ -139,3 +139,14 @@ def test_repartitioning_does_not_change_the_directory(spark):
     da = d.build_directory(stage_taxonomies(a), stage_addresses(a))
     db = d.build_directory(stage_taxonomies(b), stage_addresses(b))
     assert sorted(map(tuple, da.collect())) == sorted(map(tuple, db.collect()))
+
+
+def test_fused_directory_equals_staging_join(spark, data_dir):
+    import os
+
+    from clinimap.plans.staging_flow import staged
+
+    for scale in ("sf0.001", "sf0.01"):
+        s = staged(spark, os.path.join(data_dir, scale))
+        fused = sorted(map(tuple, s.directory().collect()), key=repr)
+        assert fused == sorted(map(tuple, s.directory_by_join().collect()), key=repr)
