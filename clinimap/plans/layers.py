@@ -17,6 +17,7 @@ from clinimap import schemas
 from clinimap.operators.registry import NEUROLOGY_CODE, primary_specialty_cohort
 from clinimap.operators.staging import stage_addresses, stage_taxonomies
 from clinimap.session import working_dir
+from clinimap.sources.json_arrays import sink_json_lines
 from clinimap.sources.tables import read_registry
 from clinimap.sources.versioned import VersionedTable
 
@@ -80,6 +81,6 @@ def staging_load(spark: SparkSession, registry_root: str, layers: Layers | None
         table = layers.table(name)
         version = table.write(frame)
         committed = table.read(version)
-        committed.write.mode("errorifexists").json(layers.json_copy_path(name, version))
+        sink_json_lines(committed, layers.json_copy_path(name, version))
         out.append(committed)
     return out[0], out[1]

@@ -271,3 +271,33 @@ def staging_jdbc_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     addresses = scan_table(spark, url, "STG_ADDRESS", props, predicates, push_down)
     return build_directory(taxonomies, addresses)
 
+
+
+def specialty_mix_by_city(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct providers per practice city and taxonomy description, over every current record."""
+    from clinimap.operators.insights import specialty_mix_by_city as mix
+
+    return mix(registry.current_records(read_registry(spark, root)))
+
+
+SPECIALTY_MIX_BY_CITY_SQL = f"""
+WITH {STAGING_CTES},
+places AS (
+    SELECT DISTINCT c.number, upper(trim(u.a.state, ' ')) AS state, upper(trim(u.a.city, ' ')) AS city
+    FROM current_records c, LATERAL (SELECT unnest(c.addresses) AS a) u
+    WHERE upper(trim(u.a.address_purpose, ' ')) = 'LOCATION'
+),
+specialties AS (
+    SELECT DISTINCT c.number, u.t."desc" AS specialty
+    FROM current_records c, LATERAL (SELECT unnest(c.taxonomies) AS t) u
+)
+SELECT p.state, p.city, s.specialty, count(DISTINCT p.number) AS providers
+FROM places p JOIN specialties s USING (number) GROUP BY ALL
+"""
+
+
+def coordinate_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Cohort practice addresses placed more than 50 miles from the median position of their ZIP code."""
+    from clinimap.operators.insights import coordinate_outliers as outliers
+
+    return outliers(staged(spark, root).addresses)

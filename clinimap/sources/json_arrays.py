@@ -52,3 +52,20 @@ def read_json_arrays(spark: SparkSession, path: str, schema: StructType) -> Data
     ``[]`` files give no rows; the declared schema keeps every column.
     """
     return spark.read.schema(schema).option("multiLine", True).json(path)
+
+
+def scan_json_nested(spark: SparkSession, paths, schema: StructType | None = None) -> DataFrame:
+    """Read multi-line JSON array files, one row per element.
+
+    Without a schema the nested schema is inferred (an extra pass over the
+    files); pipelines pass one, since a file holding ``[]`` infers no columns.
+    """
+    reader = spark.read.option("multiLine", True)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.json(paths)
+
+
+def sink_json_lines(df: DataFrame, path: str) -> None:
+    """Write a table as JSON Lines into a new folder (an existing one is refused, never replaced)."""
+    df.write.mode("errorifexists").json(path)

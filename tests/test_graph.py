@@ -50,3 +50,19 @@ def test_components_match_union_find(spark):
     got = {r.npi: (r.group_id, r.group_size) for r in connected_components(df).collect()}
     assert got == union_find(edges)
     assert got["9999999999"] == ("9999999999", 1)
+
+
+def test_coordinate_outliers(spark):
+    from clinimap.operators.insights import coordinate_outliers
+
+    # Made-up practice addresses: four around one ZIP centre and one placed in another state.
+    rows = [("1", "1 A St", "BOSTON", "MA", "02114", "LOCATION", 42.36, -71.06),
+            ("2", "2 A St", "BOSTON", "MA", "02114-1000", "LOCATION", 42.37, -71.05),
+            ("3", "3 A St", "BOSTON", "MA", "02114", "LOCATION", 42.35, -71.07),
+            ("4", "4 A St", "BOSTON", "MA", "02114", "LOCATION", 40.71, -74.00),
+            ("5", "5 A St", "BOSTON", "MA", "02114", "MAILING", 10.0, 10.0),
+            ("6", "6 A St", "NOME", "AK", "99762", "LOCATION", 64.5, -165.4)]
+    df = spark.createDataFrame(rows, "number string, address_1 string, city string, state string, "
+                                     "postal_code string, address_purpose string, latitude double, longitude double")
+    got = [(r.number, r.zip5) for r in coordinate_outliers(df).collect()]
+    assert got == [("4", "02114")]
