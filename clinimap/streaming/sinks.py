@@ -67,7 +67,7 @@ class BucketedLanding:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str],
-                 buckets: int = 256):
+                 buckets: int = 64):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
@@ -87,7 +87,9 @@ class BucketedLanding:
             return
         rows = (df.select(*self.columns).withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
                 .withColumn("_bucket", self._bucket()))
-        rows.write.mode("append").partitionBy("_bucket").parquet(f"{self.path}/rows")
+        # One writer per bucket: a batch adds one file per bucket, not one per task and bucket.
+        rows.repartition(self.buckets, "_bucket").write.mode("append").partitionBy("_bucket").parquet(
+            f"{self.path}/rows")
         self.commits.write(self.spark.createDataFrame([(batch_id,)], f"{BATCH_COL} long"), version)
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
