@@ -52,15 +52,14 @@ def with_cut(parsed: DataFrame, max_records: int = MAX_RECORDS) -> DataFrame:
 
     Among pages with ``skip < max_records`` in skip order, the first page
     that is not 'ok' is the cut; pages before it are kept.  A short page does
-    not cut.  Pages of one shard are few (bounded by the cap), so a window
-    per shard is cheap.
+    not cut.  The cut is a combinable per-shard aggregate (one row per run
+    and shard) joined back, so no shard's pages are gathered into one task.
     """
     capped = F.col("skip") < max_records
     bad = capped & (F.col("kind") != "ok")
-    w = Window.partitionBy(*SHARD)
-    cut_skip = F.min(F.when(bad, F.col("skip"))).over(w)
-    cut_kind = F.min_by(F.when(bad, F.col("kind")), F.when(bad, F.col("skip"))).over(w)
-    flagged = parsed.select("*", cut_skip.alias("cut_skip"), cut_kind.alias("cut_kind"))
+    cuts = (parsed.filter(bad).groupBy(*SHARD)
+            .agg(F.min("skip").alias("cut_skip"), F.min_by("kind", "skip").alias("cut_kind")))
+    flagged = parsed.join(cuts, list(SHARD), "left")
     kept = capped & (F.col("cut_skip").isNull() | (F.col("skip") < F.col("cut_skip")))
     return flagged.withColumn("kept", kept)
 
