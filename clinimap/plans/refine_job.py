@@ -7,14 +7,14 @@ Run after each new extract lands.  The job
    committed one);
 3. stages, reloads, refines and validates those extracts side by side, and
    derives each extract's silver changes from the committed silver state;
-4. writes the changes and the quarantined rows of every pending extract
-   (one version per extract, tagged with its time), then commits them by
-   writing the run's commit manifest last.
-
-A stop before the manifest is written leaves the run uncommitted; its
-folders are ignored and the next run starts again at the first uncommitted
-extract with the same result.  Re-running after a commit finds nothing
-pending and changes nothing.
+4. writes the changes and the quarantined rows of the pending extracts,
+   tagged by extract, into the run's own versions, then commits the
+   extracts one by one in time order.
+
+A stop before an extract's commit leaves it (and every later extract)
+uncommitted; rows of uncommitted extracts are never read, and the next run
+starts again at the first uncommitted extract with the same result.
+Re-running after all commits finds nothing pending and changes nothing.
 """
 
 from __future__ import annotations
@@ -32,36 +32,79 @@ from clinimap.sources.tables import read_registry
 from clinimap.sources.versioned import VersionedTable
 
 LOG = T.StructType([T.StructField("committed_extract", T.TimestampType()), *SILVER.fields])
-COMMITS = T.StructType([T.StructField("extracted_at", T.TimestampType())])
 
 
 class SilverStore:
-    """Silver as a log of committed changes: rows inserted or updated by each extract."""
+    """Silver as a log of committed changes: rows inserted or updated by each extract.
+
+    A run writes the changes and quarantined rows of all its pending extracts
+    (each row tagged with its extract) into the run's own log and quarantine
+    versions, then commits the extracts one at a time, in time order.  A
+    commit is an empty marker file named by (run, extract), created
+    atomically; readers see a logged row only when its (run, extract) pair is
+    committed, so every committed extract is a silver version that as-of
+    reads can return.
+    """
 
     def __init__(self, layers: Layers):
         spark = layers.spark
         self.spark = spark
         self.log = VersionedTable(spark, f"{layers.root}/silver/log", LOG)
         self.quarantine = VersionedTable(spark, f"{layers.root}/silver/quarantine", QUARANTINE)
-        self.commits = VersionedTable(spark, f"{layers.root}/silver/commits", COMMITS)
+        self.commit_dir = f"{layers.root}/silver/commits"
+
+    def _fs(self):
+        jvm = self.spark._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.commit_dir)
+        return jvm, path, path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def commit(self, run_version: str, extract_micros: int) -> None:
+        """Mark one extract of a run as committed (creating the marker fails if it exists)."""
+        jvm, folder, fs = self._fs()
+        fs.mkdirs(folder)
+        marker = jvm.org.apache.hadoop.fs.Path(folder, f"run={run_version},extract={extract_micros:020d}")
+        if not fs.exists(marker):
+            fs.create(marker, False).close()
+
+    def _commit_pairs(self) -> list[tuple[str, int]]:
+        jvm, folder, fs = self._fs()
+        if not fs.exists(folder):
+            return []
+        pairs = []
+        for status in fs.listStatus(folder):
+            name = status.getPath().getName()
+            if name.startswith("run="):
+                run_part, extract_part = name.split(",")
+                pairs.append((run_part[len("run="):], int(extract_part[len("extract="):])))
+        return sorted(pairs)
+
+    def committed(self) -> DataFrame:
+        """One row per committed (run, extract); a small table (one row per extract)."""
+        rows = self.spark.createDataFrame(self._commit_pairs(), "run string, micros long")
+        return rows.select("run", F.timestamp_micros("micros").alias("extracted_at"))
 
     def committed_runs(self) -> list[str]:
-        return self.commits.versions()
+        return sorted({run for run, _ in self._commit_pairs()})
+
+    def committed_extracts(self) -> DataFrame:
+        return self.committed().select("extracted_at")
 
-    def _union(self, table: VersionedTable, schema: T.StructType) -> DataFrame:
-        paths = [table.version_path(v) for v in self.committed_runs()]
+    def _visible(self, table: VersionedTable, schema: T.StructType, extract_col: str) -> DataFrame:
+        paths = table.committed_paths(set(self.committed_runs()))
         if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def committed_extracts(self) -> DataFrame:
-        return self._union(self.commits, COMMITS)
+        rows = None
+        for run_version, path in paths.items():
+            part = self.spark.read.schema(schema).parquet(path).withColumn("run", F.lit(run_version))
+            rows = part if rows is None else rows.unionByName(part)
+        commits = F.broadcast(self.committed().withColumnRenamed("extracted_at", extract_col))
+        return rows.join(commits, ["run", extract_col], "left_semi").drop("run")
 
     def changes(self) -> DataFrame:
-        return self._union(self.log, LOG)
+        return self._visible(self.log, LOG, "committed_extract")
 
     def quarantined(self) -> DataFrame:
-        return self._union(self.quarantine, QUARANTINE)
+        return self._visible(self.quarantine, QUARANTINE, "extracted_at")
 
     def as_of(self, as_of=None) -> DataFrame:
         """Silver as it stood after the last committed extract at or before ``as_of``."""
@@ -77,10 +120,12 @@ def run(spark: SparkSession, registry_root: str, layers: Layers | None = None) -
     layers.prepare()
     store = SilverStore(layers)
     registry = read_registry(spark, registry_root)
-    last = store.committed_extracts().agg(F.max("extracted_at")).first()[0]
-    pending = registry if last is None else registry.filter(F.col("extracted_at") > F.lit(last))
-    pending_extracts = pending.select("extracted_at").distinct()
-    if pending_extracts.limit(1).count() == 0:
+    done = store._commit_pairs()
+    last = max(micros for _, micros in done) if done else None
+    pending = registry if last is None else registry.filter(F.unix_micros("extracted_at") > F.lit(last))
+    # One value per extract (monthly), so this list is small.
+    extracts = sorted(r[0] for r in pending.select(F.unix_micros("extracted_at")).distinct().collect())
+    if not extracts:
         return store.as_of()
 
     hist = history_from_registry(pending)
@@ -98,10 +143,11 @@ def run(spark: SparkSession, registry_root: str, layers: Layers | None = None) -
     quarantined = hist.rejected.select(*[f.name for f in QUARANTINE.fields])
 
     # A fresh run number, beyond the folders any earlier (possibly stopped) run left.
-    version = max(t.next_version() for t in (store.log, store.quarantine, store.commits))
-    store.log.write(changes, version)
-    store.quarantine.write(quarantined, version)
-    store.commits.write(pending_extracts, version)
+    run_version = max(t.next_version() for t in (store.log, store.quarantine))
+    store.log.write(changes, run_version)
+    store.quarantine.write(quarantined, run_version)
+    for micros in extracts:  # one commit per extract, in time order
+        store.commit(run_version, micros)
     return store.as_of()
 
 

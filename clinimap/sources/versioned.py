@@ -71,6 +71,14 @@ class VersionedTable:
         df.write.mode("errorifexists").parquet(f"{self.path}/{name}")
         return version
 
+    def committed_paths(self, versions=None) -> dict[str, str]:
+        """Version name to folder for every committed version (or the given ones), from one listing."""
+        found = {}
+        for v, name, committed in self._folders():
+            if committed and (versions is None or v in versions):
+                found[v] = f"{self.path}/{name}"
+        return dict(sorted(found.items()))
+
     def read(self, version: str | None = None) -> DataFrame | None:
         """The given or newest committed version; None when nothing is committed."""
         versions = self.versions()
