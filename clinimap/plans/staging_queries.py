@@ -301,3 +301,10 @@ def coordinate_outliers(spark: SparkSession, root: str) -> DataFrame:
     from clinimap.operators.insights import coordinate_outliers as outliers
 
     return outliers(staged(spark, root).addresses)
+
+
+def directory_changes_by_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Directory listings entering and leaving with each monthly extract, and the directory size."""
+    from clinimap.operators.insights import directory_changes_by_extract as changes
+
+    return changes(read_registry(spark, root))

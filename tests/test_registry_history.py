@@ -53,3 +53,24 @@ def test_cohort_moves(spark):
             record("1", extracted=ts(3)), record("3", taxonomies=[], extracted=ts(3))]
     got = {r.extracted_at: (r.entered, r.left, r.in_cohort) for r in cohort_changes_by_extract(registry(spark, rows)).collect()}
     assert got == {ts(1): (2, 0, 2), ts(2): (0, 1, 1), ts(3): (1, 0, 2)}
+
+
+def test_directory_changes_by_extract_against_snapshots(spark, data_dir):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from clinimap.operators.directory import directory_from_cohort
+    from clinimap.operators.insights import directory_changes_by_extract
+    from clinimap.operators.registry import current_records, filter_primary_specialty
+    from clinimap.sources.tables import read_registry
+
+    reg = read_registry(spark, os.path.join(data_dir, "sf0.001"))
+    got = {r.extracted_at: (r.entered, r.left, r.listed) for r in directory_changes_by_extract(reg).collect()}
+    previous = set()
+    for (extract,) in sorted(reg.select("extracted_at").distinct().collect()):
+        upto = reg.filter(F.col("extracted_at") <= F.lit(extract))
+        snapshot = {tuple(r) for r in directory_from_cohort(filter_primary_specialty(current_records(upto)))
+                    .select("first_name", "last_name", "addr1", "city", "state", "zip", "lat", "lon").collect()}
+        assert got[extract] == (len(snapshot - previous), len(previous - snapshot), len(snapshot))
+        previous = snapshot
