@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from clinimap.operators import refine, silver
 from clinimap.operators.registry import NEUROLOGY_CODE, distinct_records, filter_primary_specialty
 from clinimap.operators.staging import stage_addresses, stage_taxonomies
+from clinimap.session import checkpoint_dir
 from clinimap.sources.tables import read_registry
 
 BATCH = ("extracted_at",)
@@ -27,9 +28,21 @@ BATCH = ("extracted_at",)
 @dataclass
 class History:
     extracts: DataFrame
-    candidates: DataFrame
     flagged: DataFrame
 
+    @property
+    def candidates(self) -> DataFrame:
+        return self.flagged.drop("rules")
+
+    def pinned(self) -> "History":
+        """The same history with its flagged candidates checkpointed once.
+
+        Queries that read candidates, accepted and rejected rows in several
+        branches then stage and refine the extracts a single time.
+        """
+        checkpoint_dir(self.flagged.sparkSession)
+        return History(self.extracts, self.flagged.checkpoint())
+
     @property
     def accepted(self) -> DataFrame:
         return refine.accepted_rows(self.flagged)
@@ -51,7 +64,7 @@ def history_from_registry(registry: DataFrame, code: str = NEUROLOGY_CODE) -> Hi
     bronze = refine.reload_bronze_rows(tax, addr, F.col("extracted_at"), BATCH)
     candidates = refine.refine_bronze(bronze, BATCH)
     flagged = refine.with_rule_violations(candidates, BATCH)
-    return History(registry.select("extracted_at").distinct(), candidates, flagged)
+    return History(registry.select("extracted_at").distinct(), flagged)
 
 
 def history(spark: SparkSession, root: str) -> History:

@@ -27,7 +27,6 @@ from clinimap.operators import silver
 from clinimap.plans.layers import QUARANTINE, Layers
 from clinimap.plans.refine_flow import history_from_registry
 from clinimap.schemas import SILVER, SILVER_COLUMNS
-from clinimap.session import checkpoint_dir
 from clinimap.sources.tables import read_registry
 from clinimap.sources.versioned import VersionedTable
 
@@ -131,8 +130,7 @@ def run(spark: SparkSession, registry_root: str, layers: Layers | None = None) -
     hist = history_from_registry(pending)
     # Both the changes and the quarantine derive from the flagged candidates:
     # checkpoint them once instead of staging the pending extracts twice.
-    checkpoint_dir(spark)
-    hist.flagged = hist.flagged.checkpoint()
+    hist = hist.pinned()
     # Seed each key's sequence with its committed silver row, so hashes are
     # compared with silver as it stands; seeds are not changes themselves.
     base = store.as_of()

@@ -206,7 +206,7 @@ def silver_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_outcome_counts(spark: SparkSession, root: str) -> DataFrame:
-    h = history(spark, root)
+    h = history(spark, root).pinned()
     return silver.outcome_counts(h.accepted, h.flagged, h.extracts)
 
 
@@ -215,7 +215,7 @@ def provider_address_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def silver_stale_addresses(spark: SparkSession, root: str) -> DataFrame:
-    h = history(spark, root)
+    h = history(spark, root).pinned()
     return silver.stale_addresses(h.silver(), h.candidates, h.accepted)
 
 

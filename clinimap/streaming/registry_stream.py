@@ -57,8 +57,7 @@ def silver_upsert(spark: SparkSession, source: str, out: str, pattern: str = "*.
         landing.write(batch_id, batch)
         touched = batch.select("number").distinct()
         rows = landing.rows_for(touched)
-        hist = history_from_registry(rows)
-        hist.flagged = hist.flagged.checkpoint()
+        hist = history_from_registry(rows).pinned()
         silver_rows = hist.silver().withColumn("number", F.col("npi"))
         rejected = hist.rejected.withColumn("number", F.col("npi"))
         silver_sink.write(batch_id, silver_rows, touched)
