@@ -94,3 +94,33 @@ def test_search_counts_stream_counts_copies_once(spark, scratch_dir):
     assert _rows(got, cols) == _rows(hourly_counts(everything), cols)
     by_hour = {(r.window_start.hour, r.channel): (r.requests, r.with_origin, r.with_text) for r in got.collect()}
     assert by_hour[(10, "api")] == (2, 1, 1)
+
+
+def test_streams_resume_after_a_stop_without_loss_or_repeats(spark, scratch_dir):
+    def req(rid, hour, q=None):
+        return (rid, dt.datetime(2024, 4, 2, hour, 5), "api", q, None, None, None, None, None, None, None)
+
+    chunks = [[req(1, 8, "a"), req(2, 8)], [req(3, 9, "b"), req(1, 8, "a")], [req(4, 9), req(5, 10, " ")]]
+    source = os.path.join(scratch_dir, "reqs")
+    out = os.path.join(scratch_dir, "out")
+    spark.createDataFrame(chunks[0], SEARCH_REQUESTS).coalesce(1).write.parquet(os.path.join(source, "b0"))
+    first = search_counts_stream(spark, os.path.join(source, "*"), out, max_files=1)
+    assert {(r.window_start.hour, r.requests) for r in first.collect()} == {(8, 2)}
+    # The query stopped here; more files land and it starts again from its checkpoint.
+    for i, rows in enumerate(chunks[1:], start=1):
+        spark.createDataFrame(rows, SEARCH_REQUESTS).coalesce(1).write.parquet(os.path.join(source, f"b{i}"))
+    final = search_counts_stream(spark, os.path.join(source, "*"), out, max_files=1)
+    everything = spark.createDataFrame([r for c in chunks for r in c], SEARCH_REQUESTS).dropDuplicates(["request_id"])
+    cols = ["window_start", "channel", "requests", "with_origin", "with_text"]
+    assert _rows(final, cols) == _rows(hourly_counts(everything), cols)
+
+    reg_source = os.path.join(scratch_dir, "registry")
+    reg_out = os.path.join(scratch_dir, "registry_out")
+    reg_chunks = _registry_chunks()
+    spark.createDataFrame(reg_chunks[0], REGISTRY_RECORD).coalesce(1).write.parquet(os.path.join(reg_source, "b0"))
+    silver_upsert(spark, os.path.join(reg_source, "*"), reg_out, max_files=1)
+    for i, rows in enumerate(reg_chunks[1:], start=1):
+        spark.createDataFrame(rows, REGISTRY_RECORD).coalesce(1).write.parquet(os.path.join(reg_source, f"b{i}"))
+    resumed, _ = silver_upsert(spark, os.path.join(reg_source, "*"), reg_out, max_files=1)
+    batch = history_from_registry(registry(spark, [r for c in reg_chunks for r in c]))
+    assert _rows(resumed, SILVER_COLUMNS) == _rows(batch.silver(), SILVER_COLUMNS)
