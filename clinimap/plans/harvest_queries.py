@@ -180,3 +180,12 @@ RELOAD_RAW_EXTRACT_FILES_SQL = f"""
 WITH e AS ({HARVEST_RAW_EXTRACTS_SQL})
 SELECT run_id, extract_state, number, enumeration_type, basic, taxonomies, addresses FROM e
 """
+
+
+def harvest_coverage_gap(spark: SparkSession, root: str) -> DataFrame:
+    """Per run and shard, cohort providers the bulk registry selects but the paged harvest did not return."""
+    from clinimap.operators.insights import harvest_coverage_gap as gap
+    from clinimap.operators.registry import current_records
+    from clinimap.sources.tables import read_registry
+
+    return gap(current_records(read_registry(spark, root)), _shards(spark, root), _pages(spark, root))

@@ -152,3 +152,13 @@ def test_page_results_order_and_counts(spark):
 def test_record_schema_is_the_harvest_shape():
     assert [f.name for f in HARVEST_RECORD.fields] == ["number", "enumeration_type", "basic", "taxonomies",
                                                         "addresses"]
+
+
+def test_harvest_coverage_gap_laws(spark, data_dir):
+    from clinimap.plans.harvest_queries import harvest_coverage_gap
+
+    rows = harvest_coverage_gap(spark, os.path.join(data_dir, "sf0.01")).collect()
+    assert rows and len({(r.run_id, r.shard_rank) for r in rows}) == len(rows)
+    for r in rows:
+        assert r.expected - r.missing == r.harvested - r.unexpected
+        assert min(r.expected, r.harvested, r.missing, r.unexpected) >= 0
