@@ -21,7 +21,7 @@ from clinimap.plans.sql_common import STAGING_CTES
 from clinimap.plans.staging_flow import staged
 
 # Default as-of time of the silver time-travel query: the end of the first year of extracts.
-AS_OF = "2024-12-31 23:59:59"
+AS_OF = "2024-12-31T23:59:59Z"
 
 
 def bronze_rows(spark: SparkSession, root: str) -> DataFrame:

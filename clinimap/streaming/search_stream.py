@@ -29,7 +29,9 @@ def hourly_counts(requests: DataFrame) -> DataFrame:
     """Distinct requests per hour and channel, with an origin, and with search text."""
     origin = F.col("lat").isNotNull() & F.col("lon").isNotNull()
     text = F.col("q").isNotNull() & (strip_whitespace("q") != "")
-    return (requests.groupBy(F.date_trunc("hour", "requested_at").alias("window_start"), "channel")
+    # The UTC hour, whatever the session time zone: epoch seconds floored to whole hours.
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("requested_at") / 3600) * 3600)
+    return (requests.groupBy(hour.alias("window_start"), "channel")
             .agg(F.count(F.lit(1)).alias("requests"),
                  F.count(F.when(origin, 1)).alias("with_origin"),
                  F.count(F.when(text, 1)).alias("with_text")))
