@@ -162,3 +162,29 @@ def test_harvest_coverage_gap_laws(spark, data_dir):
     for r in rows:
         assert r.expected - r.missing == r.harvested - r.unexpected
         assert min(r.expected, r.harvested, r.missing, r.unexpected) >= 0
+
+
+def test_directory_payloads_round_trip_the_directory(spark, data_dir):
+    from collections import Counter
+
+    from clinimap.plans import directory_queries as dq
+
+    root = os.path.join(data_dir, "sf0.001")
+    back = dq.export_directory_payloads(spark, root).select("state", "name", "addr1", "city", "zip", "lat", "lon")
+    direct = dq.directory(spark, root).select("state", "name", "addr1", "city", "zip", "lat", "lon")
+    assert Counter(map(tuple, back.collect())) == Counter(map(tuple, direct.collect()))
+
+
+def test_staging_load_commits_versions_with_definitions(spark, data_dir, scratch_dir):
+    from clinimap.plans.layers import Layers, staging_load
+
+    layers = Layers(spark, os.path.join(scratch_dir, "layers"))
+    root = os.path.join(data_dir, "sf0.001")
+    first_tax, first_addr = staging_load(spark, root, layers)
+    second_tax, _ = staging_load(spark, root, layers)
+    table = layers.table("stg/taxonomy")
+    assert table.versions() == ["0000000001", "0000000002"]
+    assert sorted(map(tuple, first_tax.collect()), key=repr) == sorted(map(tuple, second_tax.collect()), key=repr)
+    assert os.path.exists(os.path.join(scratch_dir, "layers", "stg", "taxonomy", "_definition.json"))
+    copy = spark.read.json(layers.json_copy_path("stg/address", "0000000001"))
+    assert copy.count() == first_addr.count()
