@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clinimap.operators import harvest
+from clinimap.operators import harvest, insights
+from clinimap.operators.registry import current_records
 from clinimap.schemas import HARVEST_RECORD
 from clinimap.session import working_dir
 from clinimap.sources.json_arrays import read_json_arrays, write_json_arrays
-from clinimap.sources.tables import read_table
+from clinimap.sources.tables import read_registry, read_table
 from clinimap.sources.versioned import VersionedTable
 
 
@@ -184,8 +185,4 @@ SELECT run_id, extract_state, number, enumeration_type, basic, taxonomies, addre
 
 def harvest_coverage_gap(spark: SparkSession, root: str) -> DataFrame:
     """Per run and shard, cohort providers the bulk registry selects but the paged harvest did not return."""
-    from clinimap.operators.insights import harvest_coverage_gap as gap
-    from clinimap.operators.registry import current_records
-    from clinimap.sources.tables import read_registry
-
-    return gap(current_records(read_registry(spark, root)), _shards(spark, root), _pages(spark, root))
+    return insights.harvest_coverage_gap(current_records(read_registry(spark, root)), _shards(spark, root), _pages(spark, root))

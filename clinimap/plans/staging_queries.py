@@ -6,15 +6,19 @@ input tables, and returns a DataFrame.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinimap.functions.geo import haversine_miles
-from clinimap.operators import audit, registry
+from clinimap.operators import audit, insights, registry
+from clinimap.operators.directory import build_directory
 from clinimap.operators.staging import registry_addresses, registry_taxonomies
 from clinimap.plans.layers import Layers, staging_load
 from clinimap.plans.sql_common import STAGING_CTES
 from clinimap.plans.staging_flow import staged
+from clinimap.sources.jdbc import number_range_predicates, reload_table, scan_table
 from clinimap.sources.tables import read_registry, read_table
 
 # Default origin for distance sizing (central Boston).
@@ -246,8 +250,6 @@ def jdbc_url(spark: SparkSession, root: str) -> tuple[str, dict[str, str]]:
     The in-process database lives in the driver's JVM, so it serves local
     mode only; a cluster names a shared database in the setting.
     """
-    import hashlib
-
     url = spark.conf.get("spark.clinimap.jdbc.url", None)
     driver = spark.conf.get("spark.clinimap.jdbc.driver", "org.apache.derby.jdbc.EmbeddedDriver")
     if not url:
@@ -258,9 +260,6 @@ def jdbc_url(spark: SparkSession, root: str) -> tuple[str, dict[str, str]]:
 
 def staging_jdbc_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Reload both staging tables into the database, read them back and build the directory from them."""
-    from clinimap.operators.directory import build_directory
-    from clinimap.sources.jdbc import number_range_predicates, reload_table, scan_table
-
     s = staged(spark, root)
     url, props = jdbc_url(spark, root)
     reload_table(s.taxonomies, url, "STG_TAXONOMY", props)
@@ -275,9 +274,7 @@ def staging_jdbc_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 
 def specialty_mix_by_city(spark: SparkSession, root: str) -> DataFrame:
     """Distinct providers per practice city and taxonomy description, over every current record."""
-    from clinimap.operators.insights import specialty_mix_by_city as mix
-
-    return mix(registry.current_records(read_registry(spark, root)))
+    return insights.specialty_mix_by_city(registry.current_records(read_registry(spark, root)))
 
 
 SPECIALTY_MIX_BY_CITY_SQL = f"""
@@ -298,13 +295,9 @@ FROM places p JOIN specialties s USING (number) GROUP BY ALL
 
 def coordinate_outliers(spark: SparkSession, root: str) -> DataFrame:
     """Cohort practice addresses placed more than 50 miles from the median position of their ZIP code."""
-    from clinimap.operators.insights import coordinate_outliers as outliers
-
-    return outliers(staged(spark, root).addresses)
+    return insights.coordinate_outliers(staged(spark, root).addresses)
 
 
 def directory_changes_by_extract(spark: SparkSession, root: str) -> DataFrame:
     """Directory listings entering and leaving with each monthly extract, and the directory size."""
-    from clinimap.operators.insights import directory_changes_by_extract as changes
-
-    return changes(read_registry(spark, root))
+    return insights.directory_changes_by_extract(read_registry(spark, root))
