@@ -1,0 +1 @@
+"""Column expressions: distance, text cleaning, keys and hashes, display text."""

@@ -1,0 +1 @@
+"""DataFrame operators: each takes and returns DataFrames and leaves physical planning to Spark."""
