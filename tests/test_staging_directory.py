@@ -150,3 +150,15 @@ def test_fused_directory_equals_staging_join(spark, data_dir):
         s = staged(spark, os.path.join(data_dir, scale))
         fused = sorted(map(tuple, s.directory().collect()), key=repr)
         assert fused == sorted(map(tuple, s.directory_by_join().collect()), key=repr)
+
+
+def test_deep_pages_use_the_global_rank(spark, monkeypatch):
+    from clinimap.operators import ranking
+
+    rows = [(f"F{i % 7}", f"L{i}", f"N{i % 13}", f"{i} St", "Boston", "MA", "02114", 42.0 + i / 1000, -71.0)
+            for i in range(57)]
+    df = _directory(spark, rows)
+    shallow = [tuple(r) for r in d.paginate_directory(df, 10, 20).orderBy("position").collect()]
+    monkeypatch.setattr(ranking, "TOP_K_PAGE_ROWS", 5)
+    deep = [tuple(r) for r in d.paginate_directory(df, 10, 20).orderBy("position").collect()]
+    assert shallow == deep and [r[0] for r in deep] == list(range(21, 31))
