@@ -74,3 +74,20 @@ def test_directory_changes_by_extract_against_snapshots(spark, data_dir):
                     .select("first_name", "last_name", "addr1", "city", "state", "zip", "lat", "lon").collect()}
         assert got[extract] == (len(snapshot - previous), len(previous - snapshot), len(snapshot))
         previous = snapshot
+
+
+def test_select_by_shards_matches_state_and_city_of_one_address(spark):
+    from clinimap.operators.audit import select_by_shards
+    from clinimap.schemas import HARVEST_SHARDS
+
+    shards = spark.createDataFrame([(0, "MA", "Boston"), (1, "MA", "Worcester"), (2, "RI", None)], HARVEST_SHARDS)
+    rows = [
+        record("1", addresses=[addr(city=" boston ", state="ma ", purpose="MAILING")]),     # any purpose, trimmed
+        record("2", addresses=[addr(city="Boston", state="RI"), addr(city="Worcester", state="CT")]),  # no pair
+        record("3", addresses=[addr(city="Providence", state="RI"), addr(city="Worcester", state="MA")]),
+        record("4", kind="NPI-2"),                                                           # organization
+        record("5", taxonomies=[tax(code="X", desc="Vascular NEUROLOGY", primary=False)]),  # description match
+        record("6", taxonomies=[tax(code="X", desc="Psychiatry")]),
+    ]
+    got = sorted((r.shard_rank, r.number) for r in select_by_shards(registry(spark, rows), shards).collect())
+    assert got == [(0, "1"), (0, "5"), (1, "3"), (2, "2"), (2, "3")]
