@@ -91,3 +91,32 @@ def test_select_by_shards_matches_state_and_city_of_one_address(spark):
     ]
     got = sorted((r.shard_rank, r.number) for r in select_by_shards(registry(spark, rows), shards).collect())
     assert got == [(0, "1"), (0, "5"), (1, "3"), (2, "2"), (2, "3")]
+
+
+def test_approximate_queries_stay_within_their_bounds(spark, data_dir):
+    import math
+    import os
+
+    from pyspark.sql import functions as F
+
+    from clinimap.functions.geo import haversine_miles
+    from clinimap.plans import staging_queries as stq
+    from clinimap.plans.staging_flow import staged
+
+    root = os.path.join(data_dir, "sf0.01")
+    s = staged(spark, root)
+    exact = {(r.state, r.city): r.n for r in s.addresses.filter("address_purpose = 'LOCATION'")
+             .groupBy("state", "city").agg(F.countDistinct("number").alias("n")).collect()}
+    approx = {(r.state, r.city): r.providers for r in stq.approx_providers_per_city(spark, root).collect()}
+    assert approx.keys() == exact.keys()
+    assert all(abs(approx[k] - n) <= max(0.05 * n, 2) for k, n in exact.items())
+
+    distances = sorted(r[0] for r in s.directory().select(
+        haversine_miles(F.lit(42.362), F.lit(-71.069), "lat", "lon").alias("d")).filter("d IS NOT NULL").collect())
+    row = stq.approx_distance_percentiles(spark, root).first()
+    n = len(distances)
+    assert row.rows == n
+    for q, value in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
+        target = math.ceil(q * n)
+        ranks = [i + 1 for i, d in enumerate(distances) if d == value]
+        assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n
