@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinimap.llm import mixing, packing, sharding, token_archive, warc
+from clinimap.llm import fingerprints, mixing, packing, quality_model, quality_rules, sharding, token_archive, warc
 from clinimap.llm.tokens import tokenizer_file
 
 
@@ -40,3 +40,20 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
 def document_mix(spark: SparkSession, root: str) -> DataFrame:
     """Choose how many words of each document a mix of all sources takes."""
     return mixing.mix_sources(_table(spark, root, "documents"))
+
+
+def document_quality_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Judge all documents by fixed limits and as outliers of their language and source."""
+    return quality_rules.judge_documents(_table(spark, root, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def document_quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Score all documents for quality; a third of them, by checksum of the id, is held out of fitting."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    return quality_model.score_quality(_table(spark, root, "documents"), _table(spark, root, "labels"), held_out)
+
+
+def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint all documents and compare each with an edited text and with its neighbour."""
+    return fingerprints.fingerprint_documents(_table(spark, root, "documents"))
