@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinimap.llm import fingerprints, mixing, packing, quality_model, quality_rules, sharding, token_archive, warc
+from clinimap.llm import (
+    fingerprints,
+    mixing,
+    packing,
+    quality_model,
+    quality_rules,
+    repeats,
+    sharding,
+    shingle_join,
+    token_archive,
+    warc,
+)
 from clinimap.llm.tokens import tokenizer_file
 
 
@@ -57,3 +68,13 @@ def document_quality_scores(spark: SparkSession, root: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint all documents and compare each with an edited text and with its neighbour."""
     return fingerprints.fingerprint_documents(_table(spark, root, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Remove every passage of 200 bytes or more that all documents have more than once."""
+    return repeats.remove_repeats(_table(spark, root, "documents"), length=200)
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Group all documents that share nine tenths of their three-word shingles."""
+    return shingle_join.near_duplicates(_table(spark, root, "documents"), size=3, percent=90)

@@ -36,3 +36,9 @@ def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     if re.match(r"file:/", uri) or "://" not in uri:
         return fs.LocalFileSystem(), re.sub(r"^file:/+", "/", uri)
     return fs.FileSystem.from_uri(uri)
+
+
+def remove_folder(uri: str) -> None:
+    """Delete a folder that this run made with ``new_folder`` and no longer reads."""
+    system, path = open_folder(uri)
+    system.delete_dir(path)
