@@ -1,12 +1,11 @@
-"""Connected components of providers linked by shared addresses.
-
-Edges stay bipartite (provider, address key): linking every pair of
-providers at a campus would emit a quadratic number of pairs.  Labels
-propagate by alternating minimum aggregations, provider -> key -> provider,
-until no label changes.  Both aggregations are combinable (``min``), so
-a key shared by a large share of providers is reduced on the map side.
-Each round's labels are checkpointed to the shared checkpoint folder, which
-bounds lineage and lets a lost executor recompute only the current round.
+"""Connected components by alternating star contraction.
+
+Each round links every node's larger neighbours, then its smaller ones, to
+the smallest node it sees.  Paths shrink by a constant factor a round, so the
+number of rounds grows with the logarithm of the longest chain, and the graph
+never has more edges than before.  Each round is checkpointed to the shared
+checkpoint folder, which bounds lineage and lets a lost executor recompute
+only the current round.
 """
 
 from __future__ import annotations
@@ -17,40 +16,49 @@ from pyspark.sql import functions as F
 from clinimap.session import checkpoint_dir
 
 
-def _replicated(df: DataFrame, buckets: int) -> DataFrame:
-    return df.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to its smallest neighbour or itself."""
+    both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.min("b").alias("least"))
+    return (both.where("b > a").join(least, "a")
+            .select(F.col("b").alias("a"), F.least("a", "least").alias("b")).distinct())
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of them; edges run from larger to smaller."""
+    least = edges.groupBy("a").agg(F.min("b").alias("least"))
+    moved = edges.join(least, "a").where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    return least.toDF("a", "b").union(moved).distinct()
+
+
+def component_roots(pairs: DataFrame) -> DataFrame:
+    """``node, root`` for every node of the pairs ``a, b`` that isn't the smallest of its component.
+
+    ``root`` is the smallest.  Pairs of a node with itself or with null are ignored.
+    """
+    checkpoint_dir(pairs.sparkSession)
+    edges = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where(
+        F.col("a") > F.col("b")).distinct().checkpoint()
+    state = None
+    while True:
+        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == state:
+            return edges.toDF("node", "root")
+        state = now
+        edges = _small_star(_large_star(edges)).checkpoint()
 
 
-def connected_components(edges: DataFrame, node: str = "npi", via: str = "address_key",
-                         max_rounds: int = 100, salt: int = 8) -> DataFrame:
+def connected_components(edges: DataFrame, node: str = "npi", via: str = "address_key") -> DataFrame:
     """One row per node: ``group_id`` (least node of its component) and ``group_size``.
 
-    A key shared by a large share of nodes (a campus) makes its join partition
-    hot, so edges carry a salt drawn from the node and the one-row-per-key
-    side is replicated into every salt.
+    Nodes are linked when they share a value of ``via``.  Each value links its
+    nodes to the least of them rather than to each other, so a campus with a
+    large share of the nodes adds one edge a node.
     """
-    spark = edges.sparkSession
-    checkpoint_dir(spark)
-    links = (edges.select(node, via).where(F.col(via).isNotNull()).distinct()
-             .withColumn("_salt", F.pmod(F.xxhash64(node), F.lit(salt)).cast("int"))
-             .checkpoint())
-    labels = edges.select(node).distinct().withColumn("label", F.col(node)).checkpoint()
-    for _ in range(max_rounds):
-        via_label = (links.join(labels, node)
-                     .groupBy(via).agg(F.min("label").alias("via_label")))
-        proposed = (links.join(_replicated(via_label, salt), [via, "_salt"])
-                    .groupBy(node).agg(F.min("via_label").alias("proposed")))
-        updated = (labels.join(proposed, node, "left")
-                   .select(node, F.least("label", F.coalesce("proposed", "label")).alias("label"),
-                           (F.col("proposed") < F.col("label")).alias("_changed"))
-                   .checkpoint())
-        changed = updated.filter(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if not changed:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    salted = labels.withColumn("_salt", F.pmod(F.xxhash64(node), F.lit(salt)).cast("int"))
-    return (salted.join(_replicated(sizes, salt), ["label", "_salt"])
-            .select(node, F.col("label").alias("group_id"), "group_size"))
+    links = edges.select(node, via).distinct()
+    least = links.where(F.col(via).isNotNull()).groupBy(via).agg(F.min(node).alias("b"))
+    roots = component_roots(links.join(least, via).select(F.col(node).alias("a"), "b"))
+    grouped = (links.select(node).distinct().join(roots.withColumnRenamed("node", node), node, "left")
+               .select(node, F.coalesce("root", node).alias("group_id")))
+    sizes = grouped.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return grouped.join(sizes, "group_id").select(node, "group_id", "group_size")
