@@ -40,7 +40,9 @@ class FrequencyTable:
     @classmethod
     def of(cls, ids: np.ndarray) -> FrequencyTable:
         """Shares in proportion to counts, at least one slot each; the commonest id gets the rest."""
-        found, counts = np.unique(ids, return_counts=True)
+        every = np.bincount(ids)
+        found = np.flatnonzero(every)
+        counts = every[found]
         scale = max(16, int(len(found) - 1).bit_length() + 2)
         slots = 1 + counts * ((1 << scale) - len(found)) // max(1, len(ids))
         if len(found):

@@ -197,7 +197,8 @@ def repeated_windows(rows: DataFrame, length: int, batches: int = BATCHES) -> Da
     for batch in range(batches):
         found = index.add(suffixes.where(F.col("batch") == batch), last=batch + 1 == batches)
         matched = found if matched is None else matched.union(found)
-    hits = stored(suffixes.drop("batch").join(matched.distinct(), "seed"), "suffix-hits")
+    matched = stored(matched.distinct(), "repeated-seeds")  # a plain table, so that the join can split a common seed
+    hits = stored(suffixes.drop("batch").join(matched, "seed"), "suffix-hits")
 
     kinds = stored(hits.groupBy("seed", "span").agg(F.count("*").alias("copies"), F.min(F.struct("row", "at", "windows")).alias("home")), "spans")
     groups = kinds.groupBy("seed").agg(F.count("*").alias("kinds")).where("kinds > 1")
