@@ -31,6 +31,14 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def dealt(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal few rows that stand for much work to as many tasks as a shuffle has.
+
+    Without a stated number Spark would join them to one task, as they are small.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     """File system and path of a shared folder, for files that tasks write themselves."""
     if re.match(r"file:/", uri) or "://" not in uri:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clinimap.llm.rans import FrequencyTable, decode_block, encode_block
-from clinimap.llm.storage import new_folder, open_folder
+from clinimap.llm.storage import dealt, new_folder, open_folder
 from clinimap.llm.tokens import encoder, slices
 
 MAGIC = b"TOKRANS1"
@@ -116,5 +116,5 @@ def read_tokens(spark: SparkSession, blocks: DataFrame) -> DataFrame:
                 "doc_id": index[:count], "start": begins + (row.file_start + row.first_id),
                 "ids": [ids[4 * a:4 * b] for a, b in zip(begins.tolist(), ends.tolist(), strict=True)]})
 
-    return (blocks.join(starts, "part").repartition("path", "at").sortWithinPartitions("path", "at")
+    return (dealt(blocks.join(starts, "part"), "path", "at").sortWithinPartitions("path", "at")
             .mapInPandas(read, "doc_id long, start long, ids binary"))

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinimap.llm.storage import new_folder, open_folder
+from clinimap.llm.storage import dealt, new_folder, open_folder
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 CHUNK = 1 << 16
@@ -205,7 +205,7 @@ def read_archives(spark: SparkSession, files: DataFrame) -> DataFrame:
                         rows, held = [], 0
             yield _frame(rows, names)
 
-    return files.select("path").repartition("path").mapInPandas(read, RECORD_COLUMNS)
+    return dealt(files.select("path"), "path").mapInPandas(read, RECORD_COLUMNS)
 
 
 def _frame(rows: list[tuple], names: list[str]) -> pd.DataFrame:
