@@ -56,4 +56,10 @@ def normalize_query(q) -> Column:
 
 def rtrim_spaces(c) -> Column:
     """Remove trailing U+0020 spaces only."""
-    return F.regexp_replace(_col(c), " +$", "")
+    return F.rtrim(_col(c))
+
+
+def to_number(c) -> Column:
+    """A decimal number written as text; anything else, such as ``42d`` or ``NaN``, is null."""
+    written = F.trim(_col(c))
+    return F.when(written.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"), written.try_cast("double"))

@@ -23,28 +23,25 @@ MAX_RECORDS = 1200
 SHARD = ("run_id", "shard_rank")
 RECORD_FIELDS = [f.name for f in HARVEST_RECORD.fields]
 
-_BODY = T.StructType([
-    T.StructField("results", T.ArrayType(HARVEST_RECORD)),
-    T.StructField("_corrupt", T.StringType()),
-])
-
-
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Distinct pages with their parsed results and a page ``kind``.
 
     kind is 'error' (status not 200), 'invalid' (not a JSON object with a
-    results array), 'empty' (an empty results array) or 'ok'.
+    results array), 'empty' (an empty results array) or 'ok'.  Records are
+    parsed one by one; a field of the wrong type is null in its record and
+    voids neither the page nor the shard's later pages.
     """
     distinct = pages.dropDuplicates([*SHARD, "skip"])
-    body = F.from_json("body", _BODY, {"columnNameOfCorruptRecord": "_corrupt"})
-    parsed = distinct.withColumn("_body", body)
-    valid = (F.col("_body").isNotNull() & F.col("_body._corrupt").isNull()
-             & F.col("_body.results").isNotNull())
+    inner = F.get_json_object("body", "$.results")
+    whole = F.json_object_keys("body").isNotNull() & inner.startswith("[")
+    parsed = distinct.withColumn("_items", F.from_json(F.when(whole, inner), T.ArrayType(T.StringType())))
+    valid = F.col("_items").isNotNull()
     kind = (F.when(F.col("status") != 200, F.lit("error"))
             .when(~valid, F.lit("invalid"))
-            .when(F.size("_body.results") == 0, F.lit("empty"))
+            .when(F.size("_items") == 0, F.lit("empty"))
             .otherwise(F.lit("ok")))
-    return parsed.select("*", kind.alias("kind"), F.col("_body.results").alias("results")).drop("_body")
+    return parsed.select("*", kind.alias("kind"), 
+                         F.transform("_items", lambda item: F.from_json(item, HARVEST_RECORD)).alias("results")).drop("_items")
 
 
 def with_cut(parsed: DataFrame, max_records: int = MAX_RECORDS) -> DataFrame:

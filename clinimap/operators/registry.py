@@ -60,7 +60,7 @@ def primary_specialty_cohort(registry: DataFrame, code: str = NEUROLOGY_CODE) ->
 
 def registry_number_checks(registry: DataFrame) -> DataFrame:
     """Rows whose number is not exactly ten ASCII digits, with the reason."""
-    bad = registry.filter(~F.col("number").rlike("^[0-9]{10}$"))
+    bad = registry.filter(~F.col("number").rlike(r"^[0-9]{10}\z"))
     reason = F.when(F.length("number") != 10, F.lit("length")).otherwise(F.lit("characters"))
     return (bad.select("number", "extracted_at").distinct()
             .select("number", "extracted_at", reason.alias("reason")))

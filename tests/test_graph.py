@@ -44,7 +44,7 @@ def test_components_match_union_find(spark):
         if i % 50 == 7:
             edges.append((npi, None))
     edges.append(("9999999999", None))  # a provider sharing nothing
-    chain = [(f"C{i:03d}", f"chain{i}") for i in range(12)] + [(f"C{i + 1:03d}", f"chain{i}") for i in range(12)]
+    chain = [(f"C{i:03d}", f"chain{i}") for i in range(400)] + [(f"C{i + 1:03d}", f"chain{i}") for i in range(400)]
     edges += chain
     df = spark.createDataFrame(edges, "npi string, address_key string")
     got = {r.npi: (r.group_id, r.group_size) for r in connected_components(df).collect()}

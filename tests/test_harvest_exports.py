@@ -188,3 +188,22 @@ def test_staging_load_commits_versions_with_definitions(spark, data_dir, scratch
     assert os.path.exists(os.path.join(scratch_dir, "layers", "stg", "taxonomy", "_definition.json"))
     copy = spark.read.json(layers.json_copy_path("stg/address", "0000000001"))
     assert copy.count() == first_addr.count()
+
+
+def test_one_odd_value_spares_the_other_records(spark):
+    # Made-up captured pages and exports, each with one value of the wrong kind.
+    from clinimap.operators.exports import harmonize, invalid_payloads
+    from clinimap.operators.harvest import page_records
+
+    body = '{"results": [{"number": "1", "taxonomies": [{"code": "X", "primary": "Y"}]}, {"number": 2}]}'
+    pages = spark.createDataFrame([(1, 0, skip, 200, body) for skip in (0, 200)],
+                                  "run_id long, shard_rank int, skip int, status int, body string")
+    found = page_records(pages).collect()
+    assert sorted((r["skip"], r.position, r.number) for r in found) == [(0, 0, "1"), (0, 1, "2"), (200, 0, "1"), (200, 1, "2")]
+
+    odd = '[{"id": "a", "lat": "42d", "lon": "NaN"}, "x", {"id": "b", "lat": " 42.5 ", "lon": "-7e1"}]'
+    exports = spark.createDataFrame([(1, odd), (2, '{"items": %s}' % odd), (3, '["x"]'), (4, '{"items": 5}'), (5, "[{")],
+                                    "export_id long, body string")
+    got = sorted((r.export_id, r.position, r.id, r.lat, r.lon) for r in harmonize(exports).collect())
+    assert got == [(e, p, i, lat, lon) for e in (1, 2) for p, i, lat, lon in ((0, "a", None, None), (2, "b", 42.5, -70.0))]
+    assert {r.export_id: r.reason for r in invalid_payloads(exports).collect()} == {3: "empty", 4: "no_items", 5: "unparsable"}
