@@ -3,8 +3,9 @@
 Run after each new extract lands.  The job
 
 1. prepares the staging, bronze and silver layers if absent;
-2. finds the extracts not yet committed (every extract later than the last
-   committed one);
+2. finds the extracts not yet committed; if rows of a committed extract have
+   arrived since, it begins a new generation and replays every extract, as a
+   late row can change what all later extracts did;
 3. stages, reloads, refines and validates those extracts side by side, and
    derives each extract's silver changes from the committed silver state;
 4. writes the changes and the quarantined rows of the pending extracts,
@@ -15,6 +16,8 @@ A stop before an extract's commit leaves it (and every later extract)
 uncommitted; rows of uncommitted extracts are never read, and the next run
 starts again at the first uncommitted extract with the same result.
 Re-running after all commits finds nothing pending and changes nothing.
+Readers see a new generation once all of its extracts are committed, and the
+one before until then.
 """
 
 from __future__ import annotations
@@ -42,11 +45,12 @@ class SilverStore:
     commit is an empty marker file named by (run, extract), created
     atomically; readers see a logged row only when its (run, extract) pair is
     committed, so every committed extract is a silver version that as-of
-    reads can return.
+    reads can return.  Without ``generation`` the newest readable one is used.
     """
 
-    def __init__(self, layers: Layers):
+    def __init__(self, layers: Layers, generation: int | None = None):
         spark = layers.spark
+        self.generation = generation
         self.spark = spark
         self.log = VersionedTable(spark, f"{layers.root}/silver/log", LOG)
         self.quarantine = VersionedTable(spark, f"{layers.root}/silver/quarantine", QUARANTINE)
@@ -57,25 +61,36 @@ class SilverStore:
         path = jvm.org.apache.hadoop.fs.Path(self.commit_dir)
         return jvm, path, path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
-    def commit(self, run_version: str, extract_micros: int) -> None:
-        """Mark one extract of a run as committed (creating the marker fails if it exists)."""
+    def _mark(self, name: str) -> None:
+        """Create an empty marker file unless it exists."""
         jvm, folder, fs = self._fs()
         fs.mkdirs(folder)
-        marker = jvm.org.apache.hadoop.fs.Path(folder, f"run={run_version},extract={extract_micros:020d}")
+        marker = jvm.org.apache.hadoop.fs.Path(folder, name)
         if not fs.exists(marker):
             fs.create(marker, False).close()
 
-    def _commit_pairs(self) -> list[tuple[str, int]]:
-        jvm, folder, fs = self._fs()
+    def commit(self, run_version: str, extract_micros: int, providers: int, generation: int) -> None:
+        """Mark one extract of a run as committed, with the number of providers it had."""
+        self._mark(f"generation={generation},run={run_version},extract={extract_micros:020d},providers={providers}")
+
+    def complete(self, generation: int) -> None:
+        """Let readers see a generation."""
+        self._mark(f"complete={generation}")
+
+    def markers(self) -> list[dict[str, str]]:
+        """The fields of every marker; one marker per extract and generation."""
+        _, folder, fs = self._fs()
         if not fs.exists(folder):
             return []
-        pairs = []
-        for status in fs.listStatus(folder):
-            name = status.getPath().getName()
-            if name.startswith("run="):
-                run_part, extract_part = name.split(",")
-                pairs.append((run_part[len("run="):], int(extract_part[len("extract="):])))
-        return sorted(pairs)
+        names = [status.getPath().getName() for status in fs.listStatus(folder)]
+        return [dict(part.split("=") for part in name.split(",")) for name in names if "=" in name]
+
+    def _commit_pairs(self) -> list[tuple[str, int]]:
+        markers = self.markers()
+        shown = self.generation
+        if shown is None:
+            shown = max([0, *(int(m["complete"]) for m in markers if "complete" in m)])
+        return sorted((m["run"], int(m["extract"])) for m in markers if m.get("generation") == str(shown))
 
     def committed(self) -> DataFrame:
         """One row per committed (run, extract); a small table (one row per extract)."""
@@ -117,14 +132,20 @@ def run(spark: SparkSession, registry_root: str, layers: Layers | None = None) -
     """Apply every uncommitted extract; return silver after the last committed one."""
     layers = layers or Layers(spark)
     layers.prepare()
-    store = SilverStore(layers)
     registry = read_registry(spark, registry_root)
-    done = store._commit_pairs()
-    last = max(micros for _, micros in done) if done else None
-    pending = registry if last is None else registry.filter(F.unix_micros("extracted_at") > F.lit(last))
-    # One value per extract (monthly), so this list is small.
-    extracts = sorted(r[0] for r in pending.select(F.unix_micros("extracted_at")).distinct().collect())
+    # One row per extract (monthly), so this is small.
+    landed = {r.micros: r.providers for r in registry.groupBy(F.unix_micros("extracted_at").alias("micros"))
+              .agg(F.countDistinct("number").alias("providers")).collect()}
+    markers = [m for m in SilverStore(layers).markers() if "run" in m]
+    generation = max([0, *(int(m["generation"]) for m in markers)])
+    done = {int(m["extract"]): int(m["providers"]) for m in markers if int(m["generation"]) == generation}
+    if any(landed[e] > done.get(e, 0) for e in landed if done and e <= max(done)):
+        generation, done = generation + 1, {}  # late rows
+    store = SilverStore(layers, generation)
+    pending = registry.filter(F.unix_micros("extracted_at") > F.lit(max(done))) if done else registry
+    extracts = sorted(e for e in landed if not done or e > max(done))
     if not extracts:
+        store.complete(generation)
         return store.as_of()
 
     hist = history_from_registry(pending)
@@ -145,7 +166,8 @@ def run(spark: SparkSession, registry_root: str, layers: Layers | None = None) -
     store.log.write(changes, run_version)
     store.quarantine.write(quarantined, run_version)
     for micros in extracts:  # one commit per extract, in time order
-        store.commit(run_version, micros)
+        store.commit(run_version, micros, landed[micros], generation)
+    store.complete(generation)
     return store.as_of()
 
 

@@ -17,8 +17,8 @@ from clinimap.operators.ranking import with_global_rank
 from clinimap.plans import refine_job
 from clinimap.plans.layers import Layers
 from clinimap.plans.refine_flow import history, latest_extract
-from clinimap.plans.sql_common import STAGING_CTES
 from clinimap.plans.staging_flow import staged
+from clinimap.session import durable_dir
 
 # Default as-of time of the silver time-travel query: the end of the first year of extracts.
 AS_OF = "2024-12-31T23:59:59Z"
@@ -31,131 +31,31 @@ def bronze_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def reload_bronze(spark: SparkSession, root: str) -> DataFrame:
     """Full refresh of bronze: committed as the bronze table's new version and returned."""
-    layers = Layers(spark)
+    layers = Layers(spark, durable_dir(spark, "layers", root))
     layers.prepare()
     table = layers.table("bronze/provider")
     version = table.write(bronze_rows(spark, root))
     return table.read(version)
 
 
-# SHA-256 over the UTF-16LE bytes of a text (characters of the basic plane).
-UTF16_SHA256_MACRO = """
-CREATE OR REPLACE MACRO utf16_sha256(s) AS
-    CASE WHEN s = '' THEN unhex(sha256(''::BLOB))
-         ELSE unhex(sha256(unhex(array_to_string(list_transform(string_split(s, ''),
-             lambda ch: lpad(to_hex(unicode(ch) % 256), 2, '0') || lpad(to_hex(unicode(ch) // 256), 2, '0')), ''))))
-    END;
-"""
-
-BRONZE_CTES = STAGING_CTES + """,
-bronze AS (
-    SELECT DISTINCT t.number AS npi, t.first_name, t.last_name, a.address_1, a.address_2, a.city, a.state,
-           a.postal_code, a.latitude, a.longitude,
-           (SELECT max(extracted_at) FROM registry_records)::TIMESTAMP AS ingested_at
-    FROM stage_taxonomies t JOIN stage_addresses a ON a.number = t.number
-    WHERE a.address_purpose = 'LOCATION' AND t.is_primary
-),
-src AS (
-    SELECT DISTINCT npi, first_name, last_name, address_1, address_2, city, state, postal_code, latitude, longitude
-    FROM bronze WHERE address_1 IS NOT NULL
-),
-cleaned AS (
-    SELECT npi, first_name, last_name,
-           upper(trim(replace(replace(replace(address_1, '.', ''), ',', ''), '#', ' '), ' ')) AS addr1,
-           upper(trim(replace(replace(replace(address_2, '.', ''), ',', ''), '#', ' '), ' ')) AS addr2,
-           upper(trim(replace(replace(replace(city, '.', ''), ',', ''), '#', ' '), ' ')) AS city,
-           upper(trim(state, ' ')) AS state,
-           substr(trim(postal_code, ' '), 1, 5) AS zip5,
-           latitude AS lat, longitude AS lon,
-           utf16_sha256(concat_ws('|', address_1, address_2, city, state, postal_code)) AS source_hash
-    FROM src
-),
-candidates AS (
-    SELECT npi, first_name, last_name, addr1, addr2, city, state, zip5,
-           concat_ws('|', coalesce(addr1, ''), coalesce(city, ''), coalesce(state, ''), coalesce(zip5, '')) AS address_key,
-           lat, lon, source_hash
-    FROM cleaned
-),
-flagged AS (
-    SELECT *, list_filter([
-        CASE WHEN npi IS NULL OR addr1 IS NULL OR city IS NULL OR state IS NULL OR zip5 IS NULL
-                  OR address_key IS NULL OR source_hash IS NULL THEN 'required' END,
-        CASE WHEN length(rtrim(npi, ' ')) > 10 OR length(rtrim(first_name, ' ')) > 64
-                  OR length(rtrim(last_name, ' ')) > 64 OR length(rtrim(addr1, ' ')) > 128
-                  OR length(rtrim(addr2, ' ')) > 128 OR length(rtrim(city, ' ')) > 64
-                  OR length(rtrim(state, ' ')) > 2 OR length(rtrim(zip5, ' ')) > 5
-                  OR length(rtrim(address_key, ' ')) > 256 THEN 'width' END,
-        CASE WHEN (lat IS NOT NULL AND NOT lat BETWEEN -90 AND 90)
-                  OR (lon IS NOT NULL AND NOT lon BETWEEN -180 AND 180) THEN 'coordinates' END,
-        CASE WHEN row_number() OVER (PARTITION BY npi, address_key
-                 ORDER BY source_hash ASC NULLS LAST, first_name ASC NULLS LAST, last_name ASC NULLS LAST,
-                          addr1 ASC NULLS LAST, addr2 ASC NULLS LAST, city ASC NULLS LAST, state ASC NULLS LAST,
-                          zip5 ASC NULLS LAST, lat ASC NULLS LAST, lon ASC NULLS LAST) > 1
-             THEN 'duplicate_key' END], lambda r: r IS NOT NULL) AS rules
-    FROM candidates
-)"""
-
-RELOAD_BRONZE_SQL = UTF16_SHA256_MACRO + f"WITH {BRONZE_CTES} SELECT * FROM bronze"
-
-
 def refine_bronze_rows(spark: SparkSession, root: str) -> DataFrame:
     return refine.refine_bronze(bronze_rows(spark, root))
 
 
-REFINE_BRONZE_ROWS_SQL = UTF16_SHA256_MACRO + f"WITH {BRONZE_CTES} SELECT * FROM candidates"
-
-
 def validate_silver_candidates(spark: SparkSession, root: str) -> DataFrame:
     return refine.validate_candidates(refine.refine_bronze(bronze_rows(spark, root)))
 
 
-VALIDATE_SILVER_CANDIDATES_SQL = UTF16_SHA256_MACRO + f"""
-WITH {BRONZE_CTES}
-SELECT npi, first_name, last_name, addr1, addr2, city, state, zip5, address_key, lat, lon, source_hash,
-       unnest(rules) AS rule
-FROM flagged
-"""
-
-
 def check_layer_widths(spark: SparkSession, root: str) -> DataFrame:
     s = staged(spark, root)
     bronze = refine.reload_bronze_rows(s.taxonomies, s.addresses, latest_extract(s.registry))
     return refine.check_layer_widths(s.taxonomies, s.addresses, bronze)
 
 
-def _width_sql(layer: str, table: str, number: str, widths: dict[str, int]) -> str:
-    parts = [f"SELECT '{layer}' AS layer, {number} AS number, '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, "
-             f"CAST(length({c}) AS INTEGER) AS length FROM {table} "
-             f"WHERE {c} IS NOT NULL AND length(rtrim({c}, ' ')) > {n}" for c, n in widths.items()]
-    return " UNION ALL ".join(parts)
-
-
-CHECK_LAYER_WIDTHS_SQL = (UTF16_SHA256_MACRO + f"WITH {BRONZE_CTES} "
-                          + _width_sql("taxonomy", "stage_taxonomies", "number", refine.STAGE_TAXONOMY_WIDTHS)
-                          + " UNION ALL "
-                          + _width_sql("address", "stage_addresses", "number", refine.STAGE_ADDRESS_WIDTHS)
-                          + " UNION ALL " + _width_sql("bronze", "bronze", "npi", refine.BRONZE_WIDTHS))
-
-
 def distinct_bronze_ignore_case(spark: SparkSession, root: str) -> DataFrame:
     return refine.distinct_ignore_case(bronze_rows(spark, root))
 
 
-DISTINCT_BRONZE_IGNORE_CASE_SQL = UTF16_SHA256_MACRO + f"""
-WITH {BRONZE_CTES},
-ranked AS (
-    SELECT *, row_number() OVER (
-        PARTITION BY npi, upper(regexp_replace(first_name, ' +$', '')), upper(regexp_replace(last_name, ' +$', '')),
-                     upper(regexp_replace(address_1, ' +$', '')), upper(regexp_replace(address_2, ' +$', '')),
-                     city, state, postal_code, latitude, longitude
-        ORDER BY npi ASC NULLS LAST, first_name ASC NULLS LAST, last_name ASC NULLS LAST,
-                 address_1 ASC NULLS LAST, address_2 ASC NULLS LAST, city ASC NULLS LAST, state ASC NULLS LAST,
-                 postal_code ASC NULLS LAST, latitude ASC NULLS LAST, longitude ASC NULLS LAST) AS rn
-    FROM bronze)
-SELECT * EXCLUDE (rn) FROM ranked WHERE rn = 1
-"""
-
-
 def stage_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Row counts of every flattened and refined layer, zero-count stages included."""
     s = staged(spark, root)
@@ -172,30 +72,14 @@ def stage_row_counts(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-STAGE_ROW_COUNTS_SQL = UTF16_SHA256_MACRO + f"""
-WITH {BRONZE_CTES},
-directory AS (
-    SELECT DISTINCT t.first_name, t.last_name, a.address_1, a.city, a.state, a.postal_code, a.latitude, a.longitude
-    FROM stage_taxonomies t JOIN stage_addresses a ON a.number = t.number
-    WHERE a.state IN ('MA', 'RI') AND a.address_purpose = 'LOCATION')
-SELECT 'cohort' AS stage, count(*) AS rows FROM cohort
-UNION ALL SELECT 'taxonomy', count(*) FROM stage_taxonomies
-UNION ALL SELECT 'address', count(*) FROM stage_addresses
-UNION ALL SELECT 'bronze', count(*) FROM bronze
-UNION ALL SELECT 'candidates', count(*) FROM candidates
-UNION ALL SELECT 'accepted', count(*) FROM flagged WHERE len(rules) = 0
-UNION ALL SELECT 'directory', count(*) FROM directory
-"""
-
-
 def merge_silver_history(spark: SparkSession, root: str) -> DataFrame:
     """The refine job over every landed extract; silver after the last committed one."""
-    return refine_job.run(spark, root, Layers(spark))
+    return refine_job.run(spark, root, Layers(spark, durable_dir(spark, "layers", root)))
 
 
 def silver_as_of(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Silver after the last extract at or before ``as_of``, read from committed versions."""
-    layers = Layers(spark)
+    layers = Layers(spark, durable_dir(spark, "layers", root))
     refine_job.run(spark, root, layers)
     return refine_job.SilverStore(layers).as_of(as_of)
 

@@ -18,6 +18,7 @@ from clinimap.operators.staging import registry_addresses, registry_taxonomies
 from clinimap.plans.layers import Layers, staging_load
 from clinimap.plans.sql_common import STAGING_CTES
 from clinimap.plans.staging_flow import staged
+from clinimap.session import durable_dir
 from clinimap.sources.jdbc import number_range_predicates, reload_table, scan_table
 from clinimap.sources.tables import read_registry, read_table
 
@@ -27,7 +28,7 @@ ORIGIN = (42.362, -71.069)
 
 def stage_taxonomies(spark: SparkSession, root: str) -> DataFrame:
     """Staging load, taxonomy table: committed to the staging layer and returned."""
-    return staging_load(spark, root, Layers(spark))[0]
+    return staging_load(spark, root, Layers(spark, durable_dir(spark, "layers", root)))[0]
 
 
 STAGE_TAXONOMIES_SQL = f"WITH {STAGING_CTES} SELECT * FROM stage_taxonomies"
@@ -35,7 +36,7 @@ STAGE_TAXONOMIES_SQL = f"WITH {STAGING_CTES} SELECT * FROM stage_taxonomies"
 
 def stage_addresses(spark: SparkSession, root: str) -> DataFrame:
     """Staging load, address table: committed to the staging layer and returned."""
-    return staging_load(spark, root, Layers(spark))[1]
+    return staging_load(spark, root, Layers(spark, durable_dir(spark, "layers", root)))[1]
 
 
 STAGE_ADDRESSES_SQL = f"WITH {STAGING_CTES} SELECT * FROM stage_addresses"

@@ -7,6 +7,7 @@ local-mode session that has none, as in tests and single-machine runs.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -66,3 +67,15 @@ def working_dir(spark: SparkSession, *parts: str) -> str:
     """A path for persisted layers below the shared checkpoint folder."""
     base = checkpoint_dir(spark).rstrip("/")
     return "/".join([base, "clinimap", *parts])
+
+
+def durable_dir(spark: SparkSession, name: str, source: str) -> str:
+    """A folder for tables that later applications go on from, one for each input folder ``source``.
+
+    Spark keeps checkpoints in a new folder for every application; this one
+    lies beside them, directly below ``spark.checkpoint.dir``.  A local
+    session without that setting has only its private folder.
+    """
+    base = (spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or checkpoint_dir(spark)).rstrip("/")
+    tag = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return f"{base}/clinimap/{name}-{tag}"

@@ -22,7 +22,14 @@ BATCH_COL = "_batch"
 
 def read_stream(spark: SparkSession, schema: T.StructType, source: str, pattern: str = "*.parquet",
                 max_files: int | None = None) -> DataFrame:
-    """A Parquet file stream over the files of folder ``source`` matching ``pattern``."""
+    """A Parquet file stream over a table: the files of folder ``source`` matching ``pattern``, or one file.
+
+    A table stored as one file is watched through its folder, as streams read folders only.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(source)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(path) and files.getFileStatus(path).isFile():
+        source, pattern = path.getParent().toString(), path.getName()
     reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)

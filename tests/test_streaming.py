@@ -124,3 +124,16 @@ def test_streams_resume_after_a_stop_without_loss_or_repeats(spark, scratch_dir)
     resumed, _ = silver_upsert(spark, os.path.join(reg_source, "*"), reg_out, max_files=1)
     batch = history_from_registry(registry(spark, [r for c in reg_chunks for r in c]))
     assert _rows(resumed, SILVER_COLUMNS) == _rows(batch.silver(), SILVER_COLUMNS)
+
+
+def test_stream_queries_read_tables_of_several_files(spark, scratch_dir):
+    import os
+
+    from builders import record, registry
+    from clinimap.plans.stream_queries import stream_current_registry
+
+    rows = registry(spark, [record(str(n)) for n in range(20)])
+    for name, parts in (("one", 1), ("many", 4)):
+        root = os.path.join(scratch_dir, name)
+        rows.repartition(parts).write.parquet(os.path.join(root, "registry_records.parquet"))
+        assert stream_current_registry(spark, root).count() == 20
