@@ -4,6 +4,8 @@ Documents are brought together by signatures, then compared by inverted lists.
 
 Signatures: the range of shingle hashes is cut into more segments than two
 linked sets can differ in shingles, so linked sets agree in a whole segment.
+Shingles of very common passages are left out of all segments; otherwise they
+would bring together documents that share nothing else.
 Sets that share a segment's content are candidates; chains of candidates form
 clusters.
 
@@ -31,6 +33,7 @@ from clinimap.llm.words import mix, shingles
 from clinimap.operators.graph import component_roots
 
 CLUSTER_SETS = 4096  # sets that one task indexes at once; larger clusters are dealt to several
+COUNT_BITS = 16  # shingles are counted in 2**16 groups by hash
 MU = 0.0085  # weighs probing long lists against merging them
 PART, CLASS = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -52,16 +55,17 @@ def segment_bounds(size_class: int, percent: int) -> tuple[int, np.ndarray]:
     return most, np.array([(k << 64) // count for k in range(count)], dtype=np.uint64)
 
 
-def set_signatures(items: np.ndarray, percent: int) -> np.ndarray:
+def set_signatures(items: np.ndarray, percent: int, common: np.ndarray) -> np.ndarray:
     """Signatures of a set of sorted hashes; two different linked sets share at least one.
 
     A set signs for its own size class and for that of the largest set it can
     be linked with.  Empty segments only sign where agreement could be
-    confined to them.
+    confined to them.  ``common`` marks the groups of shingles to leave out.
     """
+    size, items = len(items), items[~common[(items >> np.uint64(64 - COUNT_BITS)).astype(np.int64)]]
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(items ^ PART), dtype=np.uint64)])
     found = []
-    for size_class in sorted({int(np.searchsorted(size_classes(), n)) for n in (len(items), len(items) * 100 // percent)}):
+    for size_class in sorted({int(np.searchsorted(size_classes(), n)) for n in (size, size * 100 // percent)}):
         most, begins = segment_bounds(size_class, percent)
         if not most:
             continue  # linked sets of this class are equal
@@ -179,7 +183,7 @@ def _first_of_each(keys: np.ndarray, names: np.ndarray) -> tuple[np.ndarray, np.
     return keys, names, names[np.maximum.accumulate(np.where(new, np.arange(len(keys)), 0))]
 
 
-def candidate_pairs(rows: DataFrame, size: int, percent: int) -> DataFrame:
+def candidate_pairs(rows: DataFrame, size: int, percent: int, common: np.ndarray) -> DataFrame:
     """Pairs ``a, b`` of set keys that chain together all sets with a common signature.
 
     Rows with equal signatures are already reduced to one where they are
@@ -193,7 +197,7 @@ def candidate_pairs(rows: DataFrame, size: int, percent: int) -> DataFrame:
             for start, stop in slices(texts):
                 for items in _sets(texts[start:stop], size):
                     if len(items):
-                        signs.append(set_signatures(items, percent))
+                        signs.append(set_signatures(items, percent, common))
                         names.append(np.full(len(signs[-1]), set_key(items)))
             keys, own, first = _first_of_each(np.concatenate(signs).view(np.int64), np.concatenate(names))
             lead = np.ones(len(keys), dtype=bool)
@@ -225,6 +229,24 @@ def candidate_pairs(rows: DataFrame, size: int, percent: int) -> DataFrame:
     return signed.repartition("sign").sortWithinPartitions("sign").mapInPandas(chain, "a long, b long").distinct()
 
 
+def common_groups(counts: DataFrame) -> np.ndarray:
+    """Groups of shingles with far more occurrences than most, from each task's counts."""
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(1 << COUNT_BITS, dtype=np.int64)
+        for batch in batches:
+            for part in batch.counts:
+                total += np.frombuffer(part, dtype=np.int64)
+        found = np.flatnonzero(total)
+        yield pd.DataFrame({"place": found, "n": total[found]})
+
+    total = np.zeros(1 << COUNT_BITS, dtype=np.int64)
+    summed = counts.where("counts is not null").mapInPandas(add, "place long, n long").groupBy("place").agg(F.sum("n").alias("n"))
+    for row in summed.collect():  # at most 2**COUNT_BITS rows
+        total[row.place] = row.n
+    return total > 3 * np.median(total) + 100
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of ``size``-word shingles have a Jaccard similarity of ``percent`` per cent or more.
 
@@ -237,17 +259,21 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     """
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros(1 << COUNT_BITS, dtype=np.int64)
         for batch in batches:
             texts = batch.text.tolist()
             sets = [items for start, stop in slices(texts) for items in _sets(texts[start:stop], size)]
+            every = np.concatenate([np.zeros(0, np.uint64), *sets])
+            counts += np.bincount((every >> np.uint64(64 - COUNT_BITS)).astype(np.int64), minlength=len(counts))
             yield pd.DataFrame({"doc_id": batch.doc_id, "row": batch.row, "n_shingles": [len(s) for s in sets],
-                                "name": pd.array([set_key(s) if len(s) else None for s in sets], dtype="Int64")})
+                                "name": pd.array([set_key(s) if len(s) else None for s in sets], dtype="Int64"), "counts": None})
+        yield pd.DataFrame({"doc_id": [0], "row": [0], "n_shingles": [0], "name": pd.array([None], dtype="Int64"), "counts": [counts.tobytes()]})
 
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text")).withColumn("row", F.xxhash64("doc_id", "text"))
-    named = stored(rows.mapInPandas(measure, "doc_id long, row long, n_shingles long, name long"), "shingle-sets")
-
-    clusters = component_roots(candidate_pairs(rows, size, percent))
+    measured = stored(rows.mapInPandas(measure, "doc_id long, row long, n_shingles long, name long, counts binary"), "shingle-sets")
+    named = measured.where("counts is null").drop("counts")
+    clusters = component_roots(candidate_pairs(rows, size, percent, common_groups(measured.select("counts"))))
     members = stored(clusters.union(clusters.select("root", "root").distinct()).toDF("name", "cluster"), "clusters")
     sizes = members.groupBy("cluster").agg(F.ceil(F.count("*") / CLUSTER_SETS).alias("shards"))
     homes = stored(named.join(members, "name").groupBy("name", "cluster").agg(F.min("row").alias("row")).join(sizes, "cluster"), "cluster-sets")
