@@ -1,17 +1,17 @@
 """Exact Jaccard self-join of documents' word-shingle sets.
 
-Documents are brought together by signatures, then compared by inverted lists.
-
-Signatures: the range of shingle hashes is cut into more segments than two
-linked sets can differ in shingles, so linked sets agree in a whole segment.
-Shingles of very common passages are left out of all segments; otherwise they
-would bring together documents that share nothing else.
-Sets that share a segment's content are candidates; chains of candidates form
-clusters.
-
-Lists: in each cluster, a T-occurrence search finds the sets that hold at least
-T of a query's shingles.  As in DivideSkip, the shortest lists are merged
-through a heap and the longest only probed for what the merge left.
+A set can only be linked if most of its shingles occur in other sets, too.  The
+first pass finds the sets for which that may hold; most documents of a corpus
+drop out there.
+
+Among the rest, shingles are ordered by how many sets have them, rarest first.
+Two linked sets share one of the first few of each (prefix filtering), so a
+common passage brings no sets together that are otherwise unlike.  Chains of
+sets with such a shingle in common form clusters.
+
+In each cluster, a T-occurrence search over inverted lists finds the sets that
+hold at least T of a query's shingles.  As in DivideSkip, the shortest lists are
+merged through a heap and the longest only probed for what the merge left.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ from __future__ import annotations
 import heapq
 import math
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -33,48 +32,7 @@ from clinimap.llm.words import mix, shingles
 from clinimap.operators.graph import component_roots
 
 CLUSTER_SETS = 4096  # sets that one task indexes at once; larger clusters are dealt to several
-COUNT_BITS = 16  # shingles are counted in 2**16 groups by hash
 MU = 0.0085  # weighs probing long lists against merging them
-PART, CLASS = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
-
-
-@cache
-def size_classes() -> np.ndarray:
-    """Largest set size of each size class; each is half as large again as the one before."""
-    sizes = [1]
-    while sizes[-1] < 1 << 40:
-        sizes.append(max(sizes[-1] + 1, sizes[-1] * 3 // 2))
-    return np.array(sizes)
-
-
-@cache
-def segment_bounds(size_class: int, percent: int) -> tuple[int, np.ndarray]:
-    """How many shingles two linked sets of a class can differ in, and where its segments begin."""
-    most = 2 * int(size_classes()[size_class]) * (100 - percent) // (100 + percent)
-    count = most + 1 + most // 16
-    return most, np.array([(k << 64) // count for k in range(count)], dtype=np.uint64)
-
-
-def set_signatures(items: np.ndarray, percent: int, common: np.ndarray) -> np.ndarray:
-    """Signatures of a set of sorted hashes; two different linked sets share at least one.
-
-    A set signs for its own size class and for that of the largest set it can
-    be linked with.  Empty segments only sign where agreement could be
-    confined to them.  ``common`` marks the groups of shingles to leave out.
-    """
-    size, items = len(items), items[~common[(items >> np.uint64(64 - COUNT_BITS)).astype(np.int64)]]
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(items ^ PART), dtype=np.uint64)])
-    found = []
-    for size_class in sorted({int(np.searchsorted(size_classes(), n)) for n in (size, size * 100 // percent)}):
-        most, begins = segment_bounds(size_class, percent)
-        if not most:
-            continue  # linked sets of this class are equal
-        edges = np.append(np.searchsorted(items, begins), len(items))
-        places = np.arange(len(begins), dtype=np.uint64) * PART + np.array([size_class], dtype=np.uint64) * CLASS
-        signs = mix(sums[edges[1:]] - sums[edges[:-1]] + places)
-        filled = edges[1:] > edges[:-1]
-        found.append(signs[filled] if filled.sum() > most else signs)
-    return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
 def set_key(items: np.ndarray) -> int:
@@ -174,77 +132,96 @@ def _sets(texts: list[str | None], size: int) -> list[np.ndarray]:
     return [np.unique(found) for found in shingles(texts, size, ignore_case=True)]
 
 
-def _first_of_each(keys: np.ndarray, names: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sort (key, name) pairs; returns both and the first name of each pair's key."""
-    order = np.lexsort((names, keys))
-    keys, names = keys[order], names[order]
-    new = np.ones(len(keys), dtype=bool)
-    new[1:] = keys[1:] != keys[:-1]
-    return keys, names, names[np.maximum.accumulate(np.where(new, np.arange(len(keys)), 0))]
+def _first_of_runs(*columns: np.ndarray) -> np.ndarray:
+    """Where a row of sorted columns differs from the row before it."""
+    new = np.ones(len(columns[0]), dtype=bool)
+    new[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
+    return new
 
 
-def candidate_pairs(rows: DataFrame, size: int, percent: int, common: np.ndarray) -> DataFrame:
-    """Pairs ``a, b`` of set keys that chain together all sets with a common signature.
+def sets_with_partners(rows: DataFrame, size: int, percent: int) -> DataFrame:
+    """The key ``name`` of each set that may be linked with a different one; no linked set is missing.
 
-    Rows with equal signatures are already reduced to one where they are
-    made, so a signature shared by very many sets stays a short group.
+    A linked set has few shingles of its own.  So a set drops out once more
+    than that are found in the lower part of the range of hashes; the rest of
+    the range needn't be looked at.
     """
+    part = np.uint64(min((1 << 64) - 1, (1 << 64) * 5 * (100 - percent) // 200))
 
-    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def offer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = batch.text.tolist()
-            signs, names = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+            texts, sets, gaps = batch.text.tolist(), {}, {}
             for start, stop in slices(texts):
                 for items in _sets(texts[start:stop], size):
                     if len(items):
-                        signs.append(set_signatures(items, percent, common))
-                        names.append(np.full(len(signs[-1]), set_key(items)))
-            keys, own, first = _first_of_each(np.concatenate(signs).view(np.int64), np.concatenate(names))
-            lead = np.ones(len(keys), dtype=bool)
-            lead[1:] = keys[1:] != keys[:-1]
-            chain = np.unique(np.stack([own[own != first], first[own != first]]), axis=1)
-            # Finished pairs travel on beside the signatures, under keys of their own.
-            yield pd.DataFrame({"sign": np.concatenate([keys[lead], chain[0]]), "a": np.concatenate([own[lead], chain[0]]),
-                                "b": np.concatenate([np.zeros(lead.sum(), np.int64), chain[1]]),
-                                "done": np.arange(lead.sum() + chain.shape[1]) >= lead.sum()})
-
-    def chain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sign, first = None, None
+                        name, low = set_key(items), items[:np.searchsorted(items, part)]
+                        sets[name] = low
+                        gaps[name] = len(low) - len(items) * (100 - percent) // 100  # low shingles that others must have
+            names = np.fromiter(sets, np.int64, len(sets))
+            keys = np.concatenate([np.zeros(0, np.uint64), *sets.values()]).view(np.int64)
+            owners = np.repeat(np.arange(len(names)), [len(low) for low in sets.values()])
+            order = np.argsort(keys, kind="stable")
+            keys, owners = keys[order], owners[order]
+            new = _first_of_runs(keys)
+            alone = new & np.append(new[1:], True)[:len(new)]
+            # What several sets of the batch have is settled here; one row tells the other batches.
+            gap = np.fromiter(gaps.values(), np.int64, len(gaps)) - np.bincount(owners[~alone], minlength=len(names))
+            shared = keys[new & ~alone]
+            yield pd.DataFrame({"shingle": keys[alone], "name": names[owners[alone]], "shared": False, "gap": pd.array([None] * int(alone.sum()), "Int64")})
+            yield pd.DataFrame({"shingle": shared, "name": 0, "shared": True, "gap": pd.array([None] * len(shared), "Int64")})
+            yield pd.DataFrame({"shingle": names, "name": names, "shared": False, "gap": pd.array(gap, "Int64")})
+
+    def settle(rows: pd.DataFrame) -> pd.DataFrame:
+        """Count each set's shingles that others have; rows hold whole groups."""
+        keys, names, shared = rows.shingle.to_numpy(), rows.name.to_numpy(), rows.shared.to_numpy()
+        kept = _first_of_runs(keys, names, shared)
+        keys, names, shared = keys[kept], names[kept], shared[kept]
+        group = np.cumsum(_first_of_runs(keys)) - 1
+        several = (np.bincount(group) > 1)[group] if len(group) else shared
+        found, counts = np.unique(names[several & ~shared], return_counts=True)
+        return pd.DataFrame({"name": found, "found": counts, "gap": pd.array([None] * len(found), "Int64")})
+
+    def meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = None
         for batch in batches:
-            done = batch.done.to_numpy()
-            keys, names = batch.sign.to_numpy()[~done], batch.a.to_numpy()[~done]
-            pairs = [batch.loc[done, ["a", "b"]]]
-            if len(keys):
-                new = np.ones(len(keys), dtype=bool)
-                new[1:] = keys[1:] != keys[:-1]
-                start = np.maximum.accumulate(np.where(new, np.arange(len(keys)), 0))
-                lead = names[start]
-                if keys[0] == sign:
-                    lead[start == 0] = first
-                sign, first = keys[-1], lead[-1]
-                pairs.append(pd.DataFrame({"a": names, "b": lead})[names != lead])
-            yield pd.concat(pairs).drop_duplicates()
-
-    signed = rows.select("text").mapInPandas(sign, "sign long, a long, b long, done boolean")
-    return signed.repartition("sign").sortWithinPartitions("sign").mapInPandas(chain, "a long, b long").distinct()
-
-
-def common_groups(counts: DataFrame) -> np.ndarray:
-    """Groups of shingles with far more occurrences than most, from each task's counts."""
-
-    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(1 << COUNT_BITS, dtype=np.int64)
+            gaps = batch.gap.notna()
+            yield batch.loc[gaps, ["name", "gap"]].assign(found=0)[["name", "found", "gap"]]
+            batch = batch.loc[~gaps, ["shingle", "name", "shared"]]
+            batch = batch if held is None else pd.concat([held, batch])
+            if len(batch):
+                last = batch.shingle == batch.shingle.iloc[-1]
+                held = batch[last]
+                yield settle(batch[~last])
+        if held is not None:
+            yield settle(held)
+
+    offered = rows.select("text").mapInPandas(offer, "shingle long, name long, shared boolean, gap long")
+    met = offered.repartition("shingle").sortWithinPartitions("shingle", "name", "shared").mapInPandas(meet, "name long, found long, gap long")
+    return met.groupBy("name").agg(F.sum("found").alias("found"), F.min("gap").alias("gap")).where("found >= gap").select("name")
+
+
+def candidate_pairs(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of set keys that chain together all sets with a rare shingle in common.
+
+    A linked set shares at least ``least`` shingles with its partner.  So if
+    all but the last ``least - 1`` of the shared shingles, rarest first, lead
+    nowhere, nothing does.
+    """
+
+    def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for part in batch.counts:
-                total += np.frombuffer(part, dtype=np.int64)
-        found = np.flatnonzero(total)
-        yield pd.DataFrame({"place": found, "n": total[found]})
+            for name, items in zip(batch.name, batch["items"], strict=True):
+                found = np.frombuffer(items, dtype=np.int64)
+                yield pd.DataFrame({"name": name, "least": -(-percent * len(found) // 100), "shingle": found})
 
-    total = np.zeros(1 << COUNT_BITS, dtype=np.int64)
-    summed = counts.where("counts is not null").mapInPandas(add, "place long, n long").groupBy("place").agg(F.sum("n").alias("n"))
-    for row in summed.collect():  # at most 2**COUNT_BITS rows
-        total[row.place] = row.n
-    return total > 3 * np.median(total) + 100
+    single = sets.select("name", "items").mapInPandas(unpack, "name long, least int, shingle long")
+    # A plain table, so that the join can split a common shingle.
+    counts = stored(single.groupBy("shingle").count().where("count > 1"), "shared-shingles")
+    shared = single.join(counts, "shingle").groupBy("name", "least").agg(F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("shared"))
+    rarest = F.slice("shared", F.lit(1), F.greatest(F.lit(0), F.size("shared") - F.col("least") + 1))
+    rare = stored(shared.select("name", F.explode(rarest).alias("rare")).select("name", "rare.shingle"), "rare-shingles")
+    first = rare.groupBy("shingle").agg(F.min("name").alias("b"))
+    return rare.join(first, "shingle").where("name != b").select(F.col("name").alias("a"), "b").distinct()
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -259,34 +236,29 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     """
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros(1 << COUNT_BITS, dtype=np.int64)
         for batch in batches:
             texts = batch.text.tolist()
-            sets = [items for start, stop in slices(texts) for items in _sets(texts[start:stop], size)]
-            every = np.concatenate([np.zeros(0, np.uint64), *sets])
-            counts += np.bincount((every >> np.uint64(64 - COUNT_BITS)).astype(np.int64), minlength=len(counts))
-            yield pd.DataFrame({"doc_id": batch.doc_id, "row": batch.row, "n_shingles": [len(s) for s in sets],
-                                "name": pd.array([set_key(s) if len(s) else None for s in sets], dtype="Int64"), "counts": None})
-        yield pd.DataFrame({"doc_id": [0], "row": [0], "n_shingles": [0], "name": pd.array([None], dtype="Int64"), "counts": [counts.tobytes()]})
-
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text")).withColumn("row", F.xxhash64("doc_id", "text"))
-    measured = stored(rows.mapInPandas(measure, "doc_id long, row long, n_shingles long, name long, counts binary"), "shingle-sets")
-    named = measured.where("counts is null").drop("counts")
-    clusters = component_roots(candidate_pairs(rows, size, percent, common_groups(measured.select("counts"))))
-    members = stored(clusters.union(clusters.select("root", "root").distinct()).toDF("name", "cluster"), "clusters")
-    sizes = members.groupBy("cluster").agg(F.ceil(F.count("*") / CLUSTER_SETS).alias("shards"))
-    homes = stored(named.join(members, "name").groupBy("name", "cluster").agg(F.min("row").alias("row")).join(sizes, "cluster"), "cluster-sets")
+            sets = [(len(s), set_key(s) if len(s) else None) for start, stop in slices(texts) for s in _sets(texts[start:stop], size)]
+            yield pd.DataFrame({"doc_id": batch.doc_id, "row": batch.row, "n_shingles": [count for count, _ in sets],
+                                "name": pd.array([name for _, name in sets], dtype="Int64")})
 
     def contents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = batch.text.tolist()
             for start, stop in slices(texts):
-                yield batch[["cluster", "name", "shards"]][start:stop].assign(items=[s.tobytes() for s in _sets(texts[start:stop], size)])
+                yield batch[["name"]][start:stop].assign(items=[s.tobytes() for s in _sets(texts[start:stop], size)])
 
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text")).withColumn("row", F.xxhash64("doc_id", "text"))
+    named = stored(rows.mapInPandas(measure, "doc_id long, row long, n_shingles long, name long"), "shingle-sets")
+    homes = stored(named.join(sets_with_partners(rows, size, percent), "name").groupBy("name").agg(F.min("row").alias("row")), "sets-to-compare")
     texts = with_likely(rows, "row", homes.select("row"), "likely").where("likely").select("row", "text")
-    sets = stored(texts.join(homes, "row").dropDuplicates(["name"]).select("cluster", "name", "shards", "text")
-                  .mapInPandas(contents, "cluster long, name long, shards long, items binary"), "cluster-contents")
+    compared = stored(texts.join(homes, "row").dropDuplicates(["name"]).select("name", "text")
+                      .mapInPandas(contents, "name long, items binary"), "set-contents")
+    clusters = component_roots(candidate_pairs(compared, percent))
+    members = stored(clusters.union(clusters.select("root", "root").distinct()).toDF("name", "cluster"), "clusters")
+    sizes = members.groupBy("cluster").agg(F.ceil(F.count("*") / CLUSTER_SETS).alias("shards"))
+    sets = stored(compared.join(members, "name").join(sizes, "cluster").select("cluster", "name", "shards", "items"), "cluster-contents")
 
     def links(rows: DataFrame) -> DataFrame:
         return (rows.select("cluster", "shard", "name", "query", "items").repartition("cluster", "shard")

@@ -93,21 +93,22 @@ def test_packing(docs, table, ids):
     assert len(sequences) <= sum(r.length for r in rows) / 256 * 1.05 + 1
 
 
-def test_similar_documents(docs, table, monkeypatch):
+@pytest.mark.parametrize(("size", "percent"), [(3, 90), (5, 80)])
+def test_similar_documents(docs, table, monkeypatch, size, percent):
     sets = []
     for _, text in docs:
         words = WORD.findall((text or "").translate({c: c + 32 for c in range(65, 91)}))
-        sets.append({tuple(words[i:i + 3]) for i in range(len(words) - 2)} or ({tuple(words)} if words else set()))
+        sets.append({tuple(words[i:i + size]) for i in range(len(words) - size + 1)} or ({tuple(words)} if words else set()))
     group = list(range(len(docs)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
-            if a and b and 100 * len(a & b) >= 90 * len(a | b) and group[i] != group[j]:
+            if a and b and 100 * len(a & b) >= percent * len(a | b) and group[i] != group[j]:
                 old, new = max(group[i], group[j]), min(group[i], group[j])
                 group = [new if g == old else g for g in group]
     want = {doc: (len(sets[doc]), group[doc]) for doc, _ in docs}
     for most in (4096, 2):  # with 2, clusters are dealt to several tasks
         monkeypatch.setattr(shingle_join, "CLUSTER_SETS", most)
-        found = shingle_join.near_duplicates(table, size=3, percent=90).collect()
+        found = shingle_join.near_duplicates(table, size=size, percent=percent).collect()
         assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == want
     assert len(set(group)) < len(docs) - 6
 
