@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinimap.llm.membership import with_likely
-from clinimap.llm.storage import stored
+from clinimap.llm.storage import dealt, stored
 from clinimap.llm.tokens import slices
 from clinimap.llm.words import mix, shingles
 from clinimap.operators.graph import component_roots
@@ -210,9 +210,11 @@ def candidate_pairs(sets: DataFrame, percent: int) -> DataFrame:
 
     def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for name, items in zip(batch.name, batch["items"], strict=True):
-                found = np.frombuffer(items, dtype=np.int64)
-                yield pd.DataFrame({"name": name, "least": -(-percent * len(found) // 100), "shingle": found})
+            for start in range(0, len(batch), 500):
+                part = batch[start:start + 500]
+                sizes = part["items"].map(len).to_numpy() // 8
+                yield pd.DataFrame({"name": np.repeat(part.name.to_numpy(), sizes), "least": np.repeat(-(-percent * sizes // 100), sizes),
+                                    "shingle": np.frombuffer(b"".join(part["items"]), dtype=np.int64)})
 
     single = sets.select("name", "items").mapInPandas(unpack, "name long, least int, shingle long")
     # A plain table, so that the join can split a common shingle.
@@ -261,14 +263,14 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     sets = stored(compared.join(members, "name").join(sizes, "cluster").select("cluster", "name", "shards", "items"), "cluster-contents")
 
     def links(rows: DataFrame) -> DataFrame:
-        return (rows.select("cluster", "shard", "name", "query", "items").repartition("cluster", "shard")
+        return (dealt(rows.select("cluster", "shard", "name", "query", "items"), "cluster", "shard")
                 .sortWithinPartitions("cluster", "shard", "name").mapInPandas(_cluster_links(percent), "a long, b long"))
 
     # The cluster's first set joins every shard, so that most sets are connected through it.
     everywhere = F.sequence(F.lit(0).cast("long"), F.col("shards") - 1)
     own = F.pmod(F.xxhash64("name"), F.col("shards"))
-    dealt = sets.withColumn("query", F.lit(False))
-    within = stored(links(dealt.withColumn("shard", F.explode(F.when(F.col("name") == F.col("cluster"), everywhere).otherwise(F.array(own))))), "links")
+    searched = sets.withColumn("query", F.lit(False))
+    within = stored(links(searched.withColumn("shard", F.explode(F.when(F.col("name") == F.col("cluster"), everywhere).otherwise(F.array(own))))), "links")
     # Sets of clusters in several shards that it doesn't reach are searched for in all shards.
     roots = stored(component_roots(within), "shard-roots")
     large = sets.where("shards > 1").select("cluster", "name", "shards", "items")
