@@ -12,7 +12,6 @@ from __future__ import annotations
 import base64
 import hashlib
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -25,39 +24,54 @@ from clinimap.llm.words import mix, shingles
 
 SAMPLES = 128
 SHINGLE = 5
-DRAW_BITS = 15  # terms share 2**15 rows of draws, chosen by hash
-TERMS_AT_ONCE = 8192
+TERMS_AT_ONCE = 240  # few enough to keep their draws in a core's cache
 
+_factors = np.random.default_rng(7).integers(0, 1 << 31, (3, 2, SAMPLES, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
-@cache
-def draws() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Per row and sample: r and log c of Gamma(2, 1), b uniform, and the log value of weight 1."""
-    random, shape = np.random.default_rng(7), (1 << DRAW_BITS, SAMPLES)
-    r = random.gamma(2.0, size=shape).astype(np.float32)
-    log_c = np.log(random.gamma(2.0, size=shape)).astype(np.float32)
-    b = random.random(shape, dtype=np.float32)
-    return r, log_c, b, log_c - r * (1 - b)
+
+def draws(terms: np.ndarray, kind: int) -> np.ndarray:
+    """32 random bits for each sample and term, which depend on the whole term."""
+    bits = _factors[kind, 0] * terms.astype(np.uint32)
+    bits += _factors[kind, 1] * (terms >> np.uint64(32)).astype(np.uint32)
+    bits ^= bits >> np.uint32(16)
+    bits *= np.uint32(0x7FEB352D)
+    bits ^= bits >> np.uint32(15)
+    return bits
+
+
+def exponential(bits: np.ndarray) -> np.ndarray:
+    """Draws from the exponential distribution, in the order of their bits."""
+    return -np.log1p((bits + 0.5) * -(2.0 ** -32))
 
 
 def signature(terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """16 bits for each sample, from distinct terms in ascending order with weights of 1 or more; 0 without terms."""
-    found, best = np.zeros(SAMPLES, dtype=np.uint64), np.full(SAMPLES, np.inf, dtype=np.float32)
-    r, log_c, b, of_one = draws()
-    for start in range(0, len(terms), TERMS_AT_ONCE):
-        part, weight = terms[start:start + TERMS_AT_ONCE], weights[start:start + TERMS_AT_ONCE]
-        row = (part >> np.uint64(64 - DRAW_BITS)).astype(np.int64)
-        value, steps = of_one[row], None
-        more = np.flatnonzero(weight > 1)
-        if len(more):
-            at = row[more]
-            step = np.floor(np.log(weight[more]).astype(np.float32)[:, None] / r[at] + b[at])
-            value[more] = log_c[at] - r[at] * (step - b[at] + 1)
-            steps = np.zeros(value.shape, dtype=np.uint64)
-            steps[more] = step.astype(np.uint64)
-        pick = value.argmin(axis=0)
-        least = value[pick, np.arange(SAMPLES)]
-        code = part[pick] if steps is None else part[pick] + steps[pick, np.arange(SAMPLES)] * np.uint64(0x9E3779B97F4A7C15)
-        found, best = np.where(least < best, code, found), np.minimum(best, least)
+    """16 bits for each sample, from distinct terms in ascending order with weights of 1 or more; 0 without terms.
+
+    The method draws r and c from Gamma(2, 1) and b evenly for each term and
+    sample, and picks the term with the least c * exp(r * (b - step - 1)), where
+    step is the whole part of log(weight) / r + b.  For a weight of 1 that value
+    is itself an exponential draw, so it is drawn first.  With two more, g and
+    e, the rest follows: c = value + g, r = e + log(c / value) and b = e / r.
+    """
+    found, best, samples = np.zeros(SAMPLES, dtype=np.uint64), np.full(SAMPLES, np.inf), np.arange(SAMPLES)
+    once = weights == 1
+    for part, weight in ((terms[once], None), (terms[~once], weights[~once])):
+        for start in range(0, len(part), TERMS_AT_ONCE):
+            some = part[start:start + TERMS_AT_ONCE]
+            value = draws(some, 0)
+            if weight is None:
+                pick = value.argmin(axis=1)
+                code, least = some[pick], exponential(value[samples, pick])
+            else:
+                value, e = exponential(value), exponential(draws(some, 2))
+                c = value + exponential(draws(some, 1))
+                r = e + np.log(c / value)
+                step = np.floor((np.log(weight[start:start + TERMS_AT_ONCE]) + e) / r)
+                value = c * np.exp(e - r * (step + 1))
+                pick = value.argmin(axis=1)
+                least = value[samples, pick]
+                code = some[pick] + step[samples, pick].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+            found, best = np.where(least < best, code, found), np.minimum(best, least)
     return (mix(found) >> np.uint64(48)).astype("<u2")
 
 

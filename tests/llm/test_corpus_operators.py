@@ -193,6 +193,16 @@ def test_fingerprints(docs, table):
     assert abs(np.mean(gaps)) < 0.02 and np.max(np.abs(gaps)) < 0.25
 
 
+def test_fingerprints_of_long_texts_with_uneven_weights():
+    # Made-up texts of 120,000 words: a passage three times, the rest is each text's own.
+    gaps = []
+    for k in range(4):
+        passage = " ".join(f"p{k}-{i}" for i in range(10_000))
+        texts = [" ".join([passage] * 3 + [f"{name}{k}-{i}" for i in range(90_000)]) for name in "ab"]
+        gaps.append(fingerprints.likeness(*fingerprints.signatures(texts)) - 3 / 21)
+    assert abs(np.mean(gaps)) < 0.06
+
+
 def test_quality_scores(spark):
     # Made-up texts: a third shout, the rest are plain; good ones are labelled 1.
     rows = [(i, " ".join(f"word{(i * k) % 97}" for k in range(1, 60))) for i in range(900)]
