@@ -11,22 +11,23 @@ sets with such a shingle in common form clusters.
 
 In each cluster, a T-occurrence search over inverted lists finds the sets that
 hold at least T of a query's shingles.  As in DivideSkip, the shortest lists are
-merged through a heap and the longest only probed for what the merge left.
+merged by counting and the longest only probed for what the merge left.
 """
 
 from __future__ import annotations
 
-import heapq
 import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyarrow import fs
+from pyarrow.parquet import ParquetFile
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinimap.llm.membership import with_likely
-from clinimap.llm.storage import dealt, stored
+from clinimap.llm.storage import dealt, new_folder, open_folder, stored
 from clinimap.llm.tokens import slices
 from clinimap.llm.words import mix, shingles
 from clinimap.operators.graph import component_roots
@@ -63,11 +64,11 @@ class ShingleIndex:
         long = min(least - 1, int(least / (MU * math.log2(int(lengths.max()) + 1) + 1)))
         lists = [self.owners[self.begins[i]:self.begins[i + 1]] for i in at]
         short, rest = lists[:len(lists) - long], lists[len(lists) - long:]
-        counts: dict[int, int] = {}
-        for owner in heapq.merge(*(found.tolist() for found in short)):
-            counts[owner] = counts.get(owner, 0) + 1
-        left = np.array([owner for owner, count in counts.items() if count >= least - long], dtype=np.int64)
-        shared = np.array([counts[owner] for owner in left.tolist()], dtype=np.int64)
+        counts = np.bincount(np.concatenate(short), minlength=len(self.sizes))
+        left = np.flatnonzero(counts >= least - long)
+        shared = counts[left]
+        if rest and 8 * len(left) * len(rest) > sum(map(len, rest)):  # so many are left that probing costs more than merging
+            shared, rest = shared + np.bincount(np.concatenate(rest), minlength=len(self.sizes))[left], []
         for k, found in enumerate(rest):
             if not len(left):
                 break
@@ -87,14 +88,10 @@ def _cluster_links(percent: int):
     """
 
     def search(rows: list[tuple]) -> list[tuple[int, int]]:
-        indexed = [row for row in rows if not row[3]]
-        if not indexed or len(rows) < 2:
+        if len(rows) < 2:
             return []
-        sets = [np.frombuffer(row[4], dtype=np.uint64) for row in indexed]
-        index, names = ShingleIndex(sets, percent), [row[2] for row in indexed]
-        queries = [(row[2], np.frombuffer(row[4], dtype=np.uint64)) for row in rows if row[3]]
-        if queries:
-            return [(name, names[i]) for name, query in queries for i in index.linked(query) if names[i] != name]
+        sets = [np.frombuffer(row[3], dtype=np.uint64) for row in rows]
+        index, names = ShingleIndex(sets, percent), [row[2] for row in rows]
         parent = list(range(len(sets)))
 
         def root(i: int) -> int:
@@ -102,7 +99,7 @@ def _cluster_links(percent: int):
                 parent[i] = i = parent[parent[i]]
             return i
 
-        first = next((i for i, row in enumerate(indexed) if row[2] == row[0]), 0)
+        first = next((i for i, row in enumerate(rows) if row[2] == row[0]), 0)
         links = []
         for i in [first, *(k for k in range(len(sets)) if k != first)]:
             if i != first and root(i) == root(first):
@@ -128,6 +125,31 @@ def _cluster_links(percent: int):
     return run
 
 
+def _links_between_shards(folder: str, percent: int):
+    """Links of the sets apart in one shard of a cluster with the sets of another, which alone is held in memory."""
+
+    def contents(cluster: int, shard: int) -> Iterator[tuple[int, bool, np.ndarray]]:
+        system, path = open_folder(f"{folder}/cluster={cluster}/shard={shard}")
+        for found in system.get_file_info(fs.FileSelector(path)):
+            if found.base_name.startswith("part-"):
+                with system.open_input_file(found.path) as file:
+                    for batch in ParquetFile(file).iter_batches(256, columns=["name", "apart", "items"]):
+                        for name, apart, items in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                            yield name, apart, np.frombuffer(items, dtype=np.uint64)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for cluster, shard, other in batch.itertuples(index=False, name=None):
+                # Two sets apart are compared once, when the lower shard is the one in memory.
+                held = [(name, items) for name, apart, items in contents(cluster, other) if other < shard or not apart]
+                if held:
+                    index = ShingleIndex([items for _, items in held], percent)
+                    links = [(name, held[i][0]) for name, apart, items in contents(cluster, shard) if apart for i in index.linked(items)]
+                    yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    return run
+
+
 def _sets(texts: list[str | None], size: int) -> list[np.ndarray]:
     return [np.unique(found) for found in shingles(texts, size, ignore_case=True)]
 
@@ -262,23 +284,25 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     sizes = members.groupBy("cluster").agg(F.ceil(F.count("*") / CLUSTER_SETS).alias("shards"))
     sets = stored(compared.join(members, "name").join(sizes, "cluster").select("cluster", "name", "shards", "items"), "cluster-contents")
 
-    def links(rows: DataFrame) -> DataFrame:
-        return (dealt(rows.select("cluster", "shard", "name", "query", "items"), "cluster", "shard")
-                .sortWithinPartitions("cluster", "shard", "name").mapInPandas(_cluster_links(percent), "a long, b long"))
-
     # The cluster's first set joins every shard, so that most sets are connected through it.
     everywhere = F.sequence(F.lit(0).cast("long"), F.col("shards") - 1)
     own = F.pmod(F.xxhash64("name"), F.col("shards"))
-    searched = sets.withColumn("query", F.lit(False))
-    within = stored(links(searched.withColumn("shard", F.explode(F.when(F.col("name") == F.col("cluster"), everywhere).otherwise(F.array(own))))), "links")
-    # Sets of clusters in several shards that it doesn't reach are searched for in all shards.
+    shard = F.explode(F.when(F.col("name") == F.col("cluster"), everywhere).otherwise(F.array(own)))
+    within = stored(dealt(sets.select("cluster", shard.alias("shard"), "name", "items"), "cluster", "shard")
+                    .sortWithinPartitions("cluster", "shard", "name").mapInPandas(_cluster_links(percent), "a long, b long"), "links")
+    # Sets of clusters in several shards that it doesn't reach are searched for in the other shards.  Tasks read
+    # both shards from a shared table, so no set is sent to each of them.
     roots = stored(component_roots(within), "shard-roots")
-    large = sets.where("shards > 1").select("cluster", "name", "shards", "items")
+    large = sets.where("shards > 1").select("cluster", own.alias("shard"), "name")
     reached = large.join(roots.withColumnRenamed("node", "name"), "name", "left").withColumn("root", F.coalesce("root", "name"))
     main = reached.where("name = cluster").select("cluster", F.col("root").alias("main"))
-    apart = reached.join(main, "cluster").where("root != main").select("cluster", "name", "shards", "items", F.lit(True).alias("query"))
-    indexed = large.withColumn("query", F.lit(False)).withColumn("shard", own)
-    across = links(indexed.unionByName(apart.withColumn("shard", F.explode(everywhere))))
+    placed = stored(reached.join(main, "cluster").select("cluster", "shard", "name", (F.col("root") != F.col("main")).alias("apart")), "placed-sets")
+    folder = new_folder(docs.sparkSession, "shard-contents")
+    (dealt(placed.join(sets.select("name", "items"), "name").select("cluster", "shard", "name", "apart", "items"), "cluster", "shard")
+     .write.partitionBy("cluster", "shard").parquet(folder))
+    others = placed.select("cluster", F.col("shard").alias("other")).distinct()
+    both = placed.where("apart").select("cluster", "shard").distinct().join(others, "cluster")
+    across = dealt(both.where("shard != other"), "cluster", "shard", "other").mapInPandas(_links_between_shards(folder, percent), "a long, b long")
 
     linked = component_roots(within.union(across))
     grouped = named.join(linked.withColumnRenamed("node", "name"), "name", "left").withColumn("root", F.coalesce("root", "name"))

@@ -9,6 +9,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from corpus import SCHEMA, WORD
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from clinimap.llm import (
     token_archive,
     warc,
 )
+from clinimap.llm.storage import new_folder
 from clinimap.llm.tokens import Encoder, tokenizer_file
 
 
@@ -113,6 +115,34 @@ def test_similar_documents(docs, table, monkeypatch, size, percent):
     assert len(set(group)) < len(docs) - 6
 
 
+def test_large_clusters_hold_one_shard_at_a_time(spark, monkeypatch):
+    # Made-up pages of one template: alike, but linked only where a page has a near copy.
+    held = []
+
+    class Index(shingle_join.ShingleIndex):
+        def __init__(self, sets, percent):
+            held.append(len(sets))
+            super().__init__(sets, percent)
+
+    monkeypatch.setattr(shingle_join, "ShingleIndex", Index)
+    template = np.arange(1, 86, dtype=np.uint64)
+    sets = [np.append(template, np.arange(15, dtype=np.uint64) + np.uint64(1000 + 100 * (i // 2 if i < 20 else i))) for i in range(200)]
+    folder = tmp_shards(spark, sets, 10)
+    pairs = [(0, shard, other) for shard in range(10) for other in range(10) if shard != other]
+    batches = iter([pd.DataFrame(pairs, columns=["cluster", "shard", "other"])])
+    links = {tuple(sorted(link)) for part in shingle_join._links_between_shards(folder, 80)(batches) for link in part.itertuples(index=False, name=None)}
+    assert links == {(i, i + 1) for i in range(0, 20, 2)}
+    assert max(held) == 20
+
+
+def tmp_shards(spark, sets, shards):
+    """Write sets by number to a table of one cluster; all lie apart."""
+    folder = new_folder(spark, "made-up-shards")
+    rows = [(0, i % shards, i, True, items.tobytes()) for i, items in enumerate(sets)]
+    spark.createDataFrame(rows, "cluster long, shard long, name long, apart boolean, items binary").write.partitionBy("cluster", "shard").parquet(folder)
+    return folder
+
+
 def test_remove_repeats(docs, table):
     counts = Counter(data[p:p + 200] for data in ((text or "").encode() for _, text in docs) for p in range(len(data) - 199))
     want = {}
