@@ -61,8 +61,12 @@ def test_coordinate_outliers(spark):
             ("3", "3 A St", "BOSTON", "MA", "02114", "LOCATION", 42.35, -71.07),
             ("4", "4 A St", "BOSTON", "MA", "02114", "LOCATION", 40.71, -74.00),
             ("5", "5 A St", "BOSTON", "MA", "02114", "MAILING", 10.0, 10.0),
-            ("6", "6 A St", "NOME", "AK", "99762", "LOCATION", 64.5, -165.4)]
+            ("6", "6 A St", "NOME", "AK", "99762", "LOCATION", 64.5, -165.4),
+            # ZIPs with too few addresses for a centre: one near the others of 021, one far off, one far from its state.
+            ("7", "7 A St", "BOSTON", "MA", "02199", "LOCATION", 42.35, -71.08),
+            ("8", "8 A St", "BOSTON", "MA", "02108", "LOCATION", 34.05, -118.24),
+            ("9", "9 A St", "LOWELL", "MA", "01850", "LOCATION", 25.76, -80.19)]
     df = spark.createDataFrame(rows, "number string, address_1 string, city string, state string, "
                                      "postal_code string, address_purpose string, latitude double, longitude double")
-    got = [(r.number, r.zip5) for r in coordinate_outliers(df).collect()]
-    assert got == [("4", "02114")]
+    got = sorted((r.number, r.zip5) for r in coordinate_outliers(df).collect())
+    assert got == [("4", "02114"), ("8", "02108"), ("9", "01850")]
