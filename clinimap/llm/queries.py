@@ -15,7 +15,10 @@ from clinimap.llm import (
     sharding,
     shingle_join,
     token_archive,
+    url_rules,
+    vector_codes,
     warc,
+    whitening,
 )
 from clinimap.llm.tokens import tokenizer_file
 
@@ -78,3 +81,29 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Group all documents that share nine tenths of their three-word shingles."""
     return shingle_join.near_duplicates(_table(spark, root, "documents"), size=3, percent=90)
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Whiten all embeddings by their eight strongest principal components."""
+    return whitening.whiten(_table(spark, root, "embeddings"), components=8)
+
+
+def embedding_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Compress all embeddings to 16 codebook numbers each."""
+    return vector_codes.encode_vectors(_table(spark, root, "embeddings"))
+
+
+# Verdict, host and beginning of the path.
+URL_RULES = [
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+]
+
+
+def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Allow or block every page by its URL."""
+    rules = spark.createDataFrame(URL_RULES, "verdict string, host string, path string")
+    return url_rules.judge_urls(_table(spark, root, "pages"), rules)
