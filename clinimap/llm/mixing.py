@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from clinimap.llm.storage import stored
 
 BLOCKS = 512  # parts that fly by themselves; fixed, so a rerun on other machines agrees
+LAST = 40  # about so many documents of each source are settled together in the end
 EDGE = 1e-9  # fractions this near to 0 or 1 count as settled
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -95,16 +96,40 @@ def _fly_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame(flush(active), columns=list(columns)).astype(columns)
 
 
+def nearest_sum(sizes: list[int], want: float) -> list[int]:
+    """Which of the sizes to take (1) or not (0) so that their sum comes nearest ``want``.
+
+    Sizes of many million words are counted in larger units.
+    """
+    unit = 1 + sum(sizes) // (1 << 23)
+    sizes, want = [round(size / unit) for size in sizes], want / unit
+    reached = [1]  # bit t of entry k: some of the first k sizes add up to t
+    for size in sizes:
+        reached.append(reached[-1] | reached[-1] << size)
+    low = reached[-1] & ((1 << int(want) + 1) - 1)
+    high = reached[-1] >> int(want) + 1
+    sums = [low.bit_length() - 1] + ([int(want) + (high & -high).bit_length()] if high else [])
+    at, taken = min(sums, key=lambda t: abs(t - want)), []
+    for size, before in zip(reversed(sizes), reversed(reached[:-1]), strict=True):
+        taken.append(0 if before >> at & 1 else 1)
+        at -= size * taken[-1]
+    return taken[::-1]
+
+
 def _land(units: pd.DataFrame) -> pd.DataFrame:
-    """Fly on over one source's leftovers, then settle the last two so that its words come nearest."""
-    units = units.sort_values(["size", "row"], ascending=[False, True])  # small documents last, so little is left to round
+    """Fly on over one source's leftovers, but for some that are settled in the end so that its words come nearest.
+
+    Those are the longest documents, which are hardest to make up for, and others of all sizes.
+    """
+    units = units.sort_values(["size", "row"], ascending=[False, True])[["row", "size", "fraction"]]
+    held = np.zeros(len(units), dtype=bool)
+    held[:LAST // 2] = held[np.linspace(0, len(units) - 1, LAST // 2).astype(int)] = True
     active, settled, draw = [], [], np.random.default_rng(len(units))
-    for unit in units[["row", "size", "fraction"]].itertuples(index=False, name=None):
+    for unit in units[~held].itertuples(index=False, name=None):
         fly(active, unit, draw, settled)
-    want = sum(size * p for _, size, p in active)
-    options = [[(i >> k) & 1 for k in range(len(active))] for i in range(2 ** len(active))]
-    best = min(options, key=lambda o: abs(sum(u[1] * x for u, x in zip(active, o, strict=True)) - want))
-    settled += [(u[0], x) for u, x in zip(active, best, strict=True)]
+    active += units[held].itertuples(index=False, name=None)
+    taken = nearest_sum([int(size) for _, size, _ in active], sum(size * p for _, size, p in active))
+    settled += [(row, x) for (row, _, _), x in zip(active, taken, strict=True)]
     return pd.DataFrame(settled, columns=["row", "extra"])
 
 
