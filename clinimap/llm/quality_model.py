@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from clinimap.llm.words import SPACE, flat_bytes, word_hashes
 
-SAMPLE_ROWS = 20_000  # documents that the model is fitted on, at most (about)
+SAMPLE_ROWS = 20_000  # documents that stand for all text when the model is fitted, at most (about)
+TRUSTED_ROWS = 10_000  # labelled good documents that it is fitted on, at most (about)
 STEPS, RATE, DECAY = 600, 0.03, 1e-3
 UPPER = np.zeros(256, dtype=bool)
 UPPER[65:91] = True
@@ -75,8 +76,9 @@ def score_quality(docs: DataFrame, labels: DataFrame, held_out) -> DataFrame:
 
     ``held_out`` is a condition on doc_id; documents that meet it take no part
     in fitting.  ``labels`` has ``doc_id, quality``; null labels are left
-    out.  About ``SAMPLE_ROWS`` documents, chosen by a hash of their id, are
-    fitted on in one task; all are scored.  Without any labelled good
+    out.  The model is fitted in one task, on about ``TRUSTED_ROWS`` labelled
+    good documents (all, if there are fewer) and ``SAMPLE_ROWS`` of any kind,
+    chosen by a hash of their id; all documents are scored.  Without any labelled good
     document every score is the good share, 0.5 if that isn't known either.
     Null texts score as empty ones; repeated rows alike.
     """
@@ -84,23 +86,26 @@ def score_quality(docs: DataFrame, labels: DataFrame, held_out) -> DataFrame:
     known = labels.where("quality is not null").where(~held_out).groupBy("doc_id").agg(F.min("quality").alias("quality"))
     prior = known.agg(F.avg("quality")).first()[0]
     prior = 0.5 if prior is None else min(0.99, max(0.01, float(prior)))
-    fraction = min(1.0, SAMPLE_ROWS / max(1, docs.count()))
-    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(fraction * (1 << 20)) + 1
-    sample = rows.where(~held_out & chosen).join(known.where(chosen), "doc_id", "left").select("text", "quality").repartition(1)
+    good = known.where("quality = 1").select("doc_id")
+    among = lambda most, count: F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < int(min(1.0, most / max(1, count)) * (1 << 40))
+    trusted = good.where(among(TRUSTED_ROWS, good.count())).withColumn("good", F.lit(True))
+    sample = (rows.where(~held_out).withColumn("any", among(SAMPLE_ROWS, docs.count())).join(F.broadcast(trusted), "doc_id", "left")
+              .select("text", F.coalesce("good", F.lit(False)).alias("good"), "any").where("good or any").repartition(1))
 
     def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        features, good = [], []
+        features, good, drawn = [], [], []
         for batch in batches:
             for start in range(0, len(batch), 500):
                 part = batch[start:start + 500]
                 features.append(text_features(part.text.tolist()))
-                good.append((part.quality == 1).to_numpy())
-        if not features or not any(g.any() for g in good):
+                good.append(part.good.to_numpy())
+                drawn.append(part["any"].to_numpy())
+        if not any(g.any() for g in good) or not any(d.any() for d in drawn):
             return
-        table, good = np.vstack(features), np.concatenate(good)
-        mean, scale = table.mean(axis=0), table.std(axis=0) + 1e-3
+        table, good, drawn = np.vstack(features), np.concatenate(good), np.concatenate(drawn)
+        mean, scale = table[drawn].mean(axis=0), table[drawn].std(axis=0) + 1e-3
         table = (table - mean) / scale
-        weights, offset = fit_positive_unlabelled(table[good], table, prior)
+        weights, offset = fit_positive_unlabelled(table[good], table[drawn], prior)
         weights = weights / scale
         yield pd.DataFrame({"weights": [weights.tolist()], "offset": [float(offset - weights @ mean)]})
 
