@@ -2,8 +2,9 @@
 
 Everything is built-in Spark functions.  Statistics come from the whole text of
 each document.  Per language and source, a minimum-covariance-determinant
-estimate finds the mean and covariance of the statistics' tightest three
-quarters; documents far from it by Mahalanobis distance are rejected.
+estimate finds the mean and covariance of the statistics' tightest half, so it
+withstands junk that makes up nearly half of a group; documents far from it by
+Mahalanobis distance are rejected.
 """
 
 from __future__ import annotations
@@ -20,11 +21,11 @@ WINDOW = 5  # words in a window that counts as repeated when found twice
 LEAST_WORDS = 10
 MOST_REPEATED = 20  # per cent of words in repeated windows
 
-INNER = 0.75  # share of a group's documents that the estimate rests on
+INNER = 0.52  # share of a group's documents that the estimate rests on
 # Makes the covariance of that inner share of a normal distribution in five dimensions that of the whole.
-CONSISTENCY = 1.41
+CONSISTENCY = 1.863
 # Variance added to each statistic, so that one which is the same in most documents doesn't reject all others.
-RIDGE = 0.02
+RIDGE = 0.04
 LIMIT = 60.0  # largest squared distance kept; a normal distribution has less than one in 10**10 beyond it
 LEAST_GROUP = 100  # smaller groups are estimated together
 ROUNDS = 4
