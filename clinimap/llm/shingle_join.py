@@ -41,6 +41,25 @@ def set_key(items: np.ndarray) -> int:
     return int(mix(np.cumsum(mix(items), dtype=np.uint64)[-1:] + np.uint64(len(items))).view(np.int64)[0])
 
 
+class Groups:
+    """Groups of numbers that links join."""
+
+    def __init__(self):
+        self.parent: dict[int, int] = {}
+
+    def find(self, item: int) -> int:
+        """The number that stands for the item's group."""
+        while (above := self.parent.get(item, item)) != item:
+            self.parent[item] = item = self.parent.get(above, above)
+        return item
+
+    def join(self, a: int, b: int) -> bool:
+        """Join two groups; false if they are one already."""
+        a, b = self.find(a), self.find(b)
+        self.parent[b] = a
+        return a != b
+
+
 class ShingleIndex:
     """Inverted lists of shingles over a few thousand sets."""
 
@@ -91,23 +110,12 @@ def _cluster_links(percent: int):
         if len(rows) < 2:
             return []
         sets = [np.frombuffer(row[3], dtype=np.uint64) for row in rows]
-        index, names = ShingleIndex(sets, percent), [row[2] for row in rows]
-        parent = list(range(len(sets)))
-
-        def root(i: int) -> int:
-            while parent[i] != i:
-                parent[i] = i = parent[parent[i]]
-            return i
-
+        index, names, groups = ShingleIndex(sets, percent), [row[2] for row in rows], Groups()
         first = next((i for i, row in enumerate(rows) if row[2] == row[0]), 0)
         links = []
         for i in [first, *(k for k in range(len(sets)) if k != first)]:
-            if i != first and root(i) == root(first):
-                continue
-            for other in index.linked(sets[i]):
-                if root(i) != root(other):
-                    parent[root(other)] = root(i)
-                    links.append((names[i], names[other]))
+            if i == first or groups.find(i) != groups.find(first):
+                links += [(names[i], names[other]) for other in index.linked(sets[i]) if groups.join(i, other)]
         return links
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -126,26 +134,42 @@ def _cluster_links(percent: int):
 
 
 def _links_between_shards(folder: str, percent: int):
-    """Links of the sets apart in one shard of a cluster with the sets of another, which alone is held in memory."""
+    """Links of the sets apart in one shard of a cluster with the sets of another, which alone is held in memory.
 
-    def contents(cluster: int, shard: int) -> Iterator[tuple[int, bool, np.ndarray]]:
+    Sets come with the root of what links within shards connect them to.  Only
+    links that join two such groups are given, so there are fewer than groups.
+    """
+
+    def contents(cluster: int, shard: int) -> Iterator[tuple[int, bool, int, np.ndarray]]:
         system, path = open_folder(f"{folder}/cluster={cluster}/shard={shard}")
         for found in system.get_file_info(fs.FileSelector(path)):
             if found.base_name.startswith("part-"):
                 with system.open_input_file(found.path) as file:
-                    for batch in ParquetFile(file).iter_batches(256, columns=["name", "apart", "items"]):
-                        for name, apart, items in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                            yield name, apart, np.frombuffer(items, dtype=np.uint64)
+                    for batch in ParquetFile(file).iter_batches(256, columns=["name", "apart", "root", "items"]):
+                        for name, apart, root, items in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                            yield name, apart, root, np.frombuffer(items, dtype=np.uint64)
+
+    def links(cluster: int, shard: int, other: int) -> Iterator[tuple[int, int]]:
+        # Two sets apart are compared once, when the lower shard is the one in memory.
+        held = [(name, root, items) for name, apart, root, items in contents(cluster, other) if other < shard or not apart]
+        if not held:
+            return
+        index, groups = ShingleIndex([items for *_, items in held], percent), Groups()
+        apart_yet = {root for _, root, _ in held}  # groups that hold a set in memory
+        for name, apart, root, items in contents(cluster, shard):
+            if not apart or apart_yet == {groups.find(root)}:
+                continue
+            for i in index.linked(items):
+                own, met = groups.find(root), groups.find(held[i][1])
+                if groups.join(own, met):
+                    apart_yet.discard(met)
+                    apart_yet.add(own)
+                    yield name, held[i][0]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for cluster, shard, other in batch.itertuples(index=False, name=None):
-                # Two sets apart are compared once, when the lower shard is the one in memory.
-                held = [(name, items) for name, apart, items in contents(cluster, other) if other < shard or not apart]
-                if held:
-                    index = ShingleIndex([items for _, items in held], percent)
-                    links = [(name, held[i][0]) for name, apart, items in contents(cluster, shard) if apart for i in index.linked(items)]
-                    yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+            for pair in batch.itertuples(index=False, name=None):
+                yield pd.DataFrame(list(links(*pair)), columns=["a", "b"], dtype="int64")
 
     return run
 
@@ -296,9 +320,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     large = sets.where("shards > 1").select("cluster", own.alias("shard"), "name")
     reached = large.join(roots.withColumnRenamed("node", "name"), "name", "left").withColumn("root", F.coalesce("root", "name"))
     main = reached.where("name = cluster").select("cluster", F.col("root").alias("main"))
-    placed = stored(reached.join(main, "cluster").select("cluster", "shard", "name", (F.col("root") != F.col("main")).alias("apart")), "placed-sets")
+    placed = stored(reached.join(main, "cluster").select("cluster", "shard", "name", "root", (F.col("root") != F.col("main")).alias("apart")), "placed-sets")
     folder = new_folder(docs.sparkSession, "shard-contents")
-    (dealt(placed.join(sets.select("name", "items"), "name").select("cluster", "shard", "name", "apart", "items"), "cluster", "shard")
+    (dealt(placed.join(sets.select("name", "items"), "name").select("cluster", "shard", "name", "apart", "root", "items"), "cluster", "shard")
      .write.partitionBy("cluster", "shard").parquet(folder))
     others = placed.select("cluster", F.col("shard").alias("other")).distinct()
     both = placed.where("apart").select("cluster", "shard").distinct().join(others, "cluster")

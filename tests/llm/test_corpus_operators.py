@@ -135,11 +135,20 @@ def test_large_clusters_hold_one_shard_at_a_time(spark, monkeypatch):
     assert max(held) == 20
 
 
+def test_dense_shards_give_fewer_links_than_sets(spark):
+    # Made-up near copies: each is linked with every other.
+    sets = [np.append(np.arange(1, 50, dtype=np.uint64), np.uint64(100 + i)) for i in range(300)]
+    batches = iter([pd.DataFrame([(0, 1, 0)], columns=["cluster", "shard", "other"])])
+    links = pd.concat(shingle_join._links_between_shards(tmp_shards(spark, sets, 2), 90)(batches))
+    groups = shingle_join.Groups()
+    assert sum(groups.join(a, b) for a, b in links.itertuples(index=False)) == len(links) == 299
+
+
 def tmp_shards(spark, sets, shards):
     """Write sets by number to a table of one cluster; all lie apart."""
     folder = new_folder(spark, "made-up-shards")
-    rows = [(0, i % shards, i, True, items.tobytes()) for i, items in enumerate(sets)]
-    spark.createDataFrame(rows, "cluster long, shard long, name long, apart boolean, items binary").write.partitionBy("cluster", "shard").parquet(folder)
+    rows = [(0, i % shards, i, True, i, items.tobytes()) for i, items in enumerate(sets)]
+    spark.createDataFrame(rows, "cluster long, shard long, name long, apart boolean, root long, items binary").write.partitionBy("cluster", "shard").parquet(folder)
     return folder
 
 
@@ -182,6 +191,15 @@ def test_outliers_are_rejected_and_ordinary_documents_kept(spark):
     assert kept == {i for i in range(500) if i % 25}
 
 
+def test_outliers_are_found_where_they_make_up_two_fifths(spark):
+    # Made-up texts: the junk is full of symbols and alike.
+    words = [f"w{i}" for i in range(900)]
+    rows = [(i, " ".join(w + ("&&&" if i % 5 < 2 else "") for w in words[i % 300:i % 300 + 40 + i % 90])) for i in range(1000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").withColumns({"lang": F.lit("en"), "source": F.lit("web")})
+    kept = {r.doc_id for r in quality_rules.judge_documents(table).where("kept").collect()}
+    assert kept == {i for i in range(1000) if i % 5 >= 2}
+
+
 def test_sharding(docs, table):
     rows = sharding.shard_documents(table, shards=3).collect()
     assert {r.doc_id: (r.size, r.text_crc32) for r in rows} == {
@@ -205,6 +223,24 @@ def test_mixing(docs, table):
     assert mixing.source_targets({"b": 10, "a": 100, None: 90}) == pytest.approx({"a": 168, "b": 20, None: 112})
 
 
+def test_mixed_sources_meet_their_targets(spark):
+    # Made-up sources; one has a document as long as many others, one is small.
+    draw = np.random.default_rng(2)
+    sizes = [("a", int(n)) for n in draw.integers(20, 200, 300)] + [("b", 4000)] + [("b", int(n)) for n in draw.integers(20, 200, 60)] + [("c", 50), ("c", 70)]
+    rows = [(i, source, "w " * size) for i, (source, size) in enumerate(sizes)]
+    found = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, source string, text string")).toPandas()
+    middle = found.groupby("source")["size"].median()
+    gap = (found.groupby("source").taken.sum() - found.groupby("source").target.first()).abs()
+    assert (gap <= middle).all() and gap["a"] <= 1 and gap["b"] <= 1
+
+
+def test_nearest_sum():
+    for sizes, want in [([], 0), ([0, 5], 4.2), ([3, 5, 9], 10.6), ([3, 5, 9], 0.1), ([7], 3.4), ([2, 2, 2], 100)]:
+        sums = [sum(s for k, s in enumerate(sizes) if i >> k & 1) for i in range(2 ** len(sizes))]
+        taken = mixing.nearest_sum(sizes, want)
+        assert abs(sum(s * x for s, x in zip(sizes, taken, strict=True)) - want) == min(abs(t - want) for t in sums)
+
+
 def test_fingerprints(docs, table):
     texts = [text or "" for _, text in reversed(docs)]
     rows = sorted(fingerprints.fingerprint_documents(table).collect(), key=lambda r: -r.doc_id)
@@ -245,6 +281,16 @@ def test_quality_scores(spark):
     assert np.mean([r.predicted == (r.doc_id % 3 > 0) for r in held]) > 0.95
 
 
+def test_few_trusted_documents_all_count(spark, monkeypatch):
+    # Made-up texts as above; only 60 are labelled, and fewer documents stand for all text.
+    monkeypatch.setattr(quality_model, "SAMPLE_ROWS", 300)
+    text = lambda i: " ".join(f"word{(i * k) % 97}" for k in range(1, 60))
+    table = spark.createDataFrame([(i, text(i).upper() + "!!" if i % 3 == 0 else text(i)) for i in range(3000)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(0, 3000, 50)], "doc_id long, quality int")
+    found = quality_model.score_quality(table, labels, F.lit(False)).collect()
+    assert np.mean([r.predicted == (r.doc_id % 3 > 0) for r in found]) > 0.95
+
+
 def test_web_archives(spark):
     # Made-up pages, with copies, an empty and a missing one.
     pages = [(i, f"http://example.org/{i}\r\nX: y", f"<p>{'ü' * (i % 7)}</p>" * (1 + 9000 * (i == 3))) for i in range(30)]
