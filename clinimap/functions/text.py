@@ -63,3 +63,15 @@ def to_number(c) -> Column:
     """A decimal number written as text; anything else, such as ``42d`` or ``NaN``, is null."""
     written = F.trim(_col(c))
     return F.when(written.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"), written.try_cast("double"))
+
+
+def is_json(c) -> Column:
+    """True for text that is one JSON value and nothing else; false for null.
+
+    Spark's JSON functions stop after the first value. Text that goes on can't
+    be a single element of an array and a field of an object as well.
+    """
+    text = _col(c)
+    element = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    field = F.json_object_keys(F.concat(F.lit('{"value":'), text, F.lit("}"))).isNotNull()
+    return F.coalesce(element & field, F.lit(False))

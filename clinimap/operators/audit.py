@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinimap.functions.text import standardize_text
+from clinimap.operators.directory import DIRECTORY_STATES, practice_locations
+from clinimap.operators.registry import NEUROLOGY_CODE, has_primary_code
 
 
 def provider_profile(taxonomies: DataFrame, addresses: DataFrame, npi: str) -> DataFrame:
@@ -96,3 +98,26 @@ def select_by_shards(current: DataFrame, shards: DataFrame, description: str = "
         wanted["shard_city"].isNull() | (places["city"] == wanted["shard_city"]))
     return (places.join(F.broadcast(wanted), cond)
             .select("shard_rank", "number", "extracted_at").distinct())
+
+
+def unfindable_providers(current: DataFrame, addresses: DataFrame, code: str = NEUROLOGY_CODE) -> DataFrame:
+    """Providers of the specialty that no distance search can find, with the first reason that holds.
+
+    ``current`` are current records, ``addresses`` the staged addresses of the
+    cohort.  Reasons, in this order: ``code_spelling`` and ``not_primary`` keep
+    a provider out of the cohort; ``no_location``, ``unclear_state``,
+    ``out_of_area`` and ``no_coordinates`` out of the searchable directory.
+    """
+    of_specialty = F.filter("taxonomies", lambda t: F.upper(F.trim(t["code"])) == code)
+    providers = current.select("number", of_specialty.alias("held"), has_primary_code(code).alias("in_cohort")).where(F.size("held") > 0)
+    in_area, state = F.col("state").isin(list(DIRECTORY_STATES)), F.col("state")
+    known = practice_locations(addresses, None).groupBy("number").agg(
+        F.bool_or(F.coalesce(in_area, F.lit(False))).alias("in_area"),
+        F.bool_or(state.isNull() | ~state.rlike(r"^[A-Za-z]{2}\z")).alias("unclear"),
+        F.bool_or(F.coalesce(in_area, F.lit(False)) & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).alias("located"))
+    misspelled = F.exists("held", lambda t: F.coalesce(t["primary"], F.lit(False)))
+    reason = (F.when(~F.col("in_cohort"), F.when(misspelled, "code_spelling").otherwise("not_primary"))
+              .when(F.col("in_area").isNull(), "no_location")
+              .when(~F.col("in_area"), F.when(F.col("unclear"), "unclear_state").otherwise("out_of_area"))
+              .when(~F.col("located"), "no_coordinates"))
+    return providers.join(known, "number", "left").select("number", reason.alias("reason")).where("reason is not null")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clinimap.functions.text import is_json
 from clinimap.operators.registry import NEUROLOGY_CODE, has_primary_code
 from clinimap.schemas import HARVEST_RECORD
 
@@ -23,6 +24,7 @@ MAX_RECORDS = 1200
 SHARD = ("run_id", "shard_rank")
 RECORD_FIELDS = [f.name for f in HARVEST_RECORD.fields]
 
+
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Distinct pages with their parsed results and a page ``kind``.
 
@@ -33,7 +35,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     """
     distinct = pages.dropDuplicates([*SHARD, "skip"])
     inner = F.get_json_object("body", "$.results")
-    whole = F.json_object_keys("body").isNotNull() & inner.startswith("[")
+    whole = is_json("body") & inner.startswith("[")
     parsed = distinct.withColumn("_items", F.from_json(F.when(whole, inner), T.ArrayType(T.StringType())))
     valid = F.col("_items").isNotNull()
     kind = (F.when(F.col("status") != 200, F.lit("error"))

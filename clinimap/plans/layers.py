@@ -16,11 +16,18 @@ from pyspark.sql import types as T
 from clinimap import schemas
 from clinimap.operators.registry import NEUROLOGY_CODE, primary_specialty_cohort
 from clinimap.operators.staging import stage_addresses, stage_taxonomies
-from clinimap.session import working_dir
+from clinimap.session import durable_dir
 from clinimap.sources.json_arrays import sink_json_lines
 from clinimap.sources.tables import read_registry
 from clinimap.sources.versioned import VersionedTable
 
+# Silver candidates of an extract, with the rules that each broke.
+CANDIDATES = T.StructType([
+    T.StructField("extracted_at", T.TimestampType()),
+    *[f for f in schemas.SILVER.fields if f.name not in ("ingested_at", "updated_at")],
+    T.StructField("rules", T.ArrayType(T.StringType())),
+])
+
 QUARANTINE = T.StructType([
     T.StructField("extracted_at", T.TimestampType()), T.StructField("npi", T.StringType()),
     T.StructField("address_key", T.StringType()), T.StructField("source_hash", T.BinaryType()),
@@ -31,17 +38,28 @@ LAYER_SCHEMAS = {
     "stg/taxonomy": schemas.STAGE_TAXONOMY,
     "stg/address": schemas.STAGE_ADDRESS,
     "bronze/provider": schemas.BRONZE,
-    "silver/provider": schemas.SILVER,
-    "silver/quarantine": QUARANTINE,
+    "silver/candidates": CANDIDATES,
 }
 
 
 class Layers:
     """Locations and definitions of every persisted layer below one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = (root or working_dir(spark, "layers")).rstrip("/")
+        self.root = root.rstrip("/")
+
+    @classmethod
+    def of(cls, spark: SparkSession, source: str) -> "Layers":
+        """The layers made from the input folder ``source``; later applications find the same ones."""
+        return cls(spark, durable_dir(spark, "layers", source))
+
+    def next_number(self, folder: str) -> int:
+        """One more than the highest number in the names of what a folder holds, failed attempts included."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{folder}")
+        files = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        names = [status.getPath().getName() for status in files.listStatus(path)] if files.exists(path) else []
+        return 1 + max([0, *(int(name.split("-")[1]) for name in names)])
 
     def table(self, name: str) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.root}/{name}", LAYER_SCHEMAS.get(name))
@@ -73,7 +91,7 @@ def staging_load(spark: SparkSession, registry_root: str, layers: Layers | None
     staging table (contents replaced, definition kept) and writes a JSON
     Lines copy of each.  Returns the committed tables.
     """
-    layers = layers or Layers(spark)
+    layers = layers or Layers.of(spark, registry_root)
     layers.prepare()
     cohort = primary_specialty_cohort(read_registry(spark, registry_root), code)
     out = []

@@ -1,191 +1,71 @@
-"""The refine job: apply newly landed registry extracts to silver, in extract order.
-
-Run after each new extract lands.  The job
-
-1. prepares the staging, bronze and silver layers if absent;
-2. finds the extracts not yet committed; if rows of a committed extract have
-   arrived since, it begins a new generation and replays every extract, as a
-   late row can change what all later extracts did;
-3. stages, reloads, refines and validates those extracts side by side, and
-   derives each extract's silver changes from the committed silver state;
-4. writes the changes and the quarantined rows of the pending extracts,
-   tagged by extract, into the run's own versions, then commits the
-   extracts one by one in time order.
-
-A stop before an extract's commit leaves it (and every later extract)
-uncommitted; rows of uncommitted extracts are never read, and the next run
-starts again at the first uncommitted extract with the same result.
-Re-running after all commits finds nothing pending and changes nothing.
-Readers see a new generation once all of its extracts are committed, and the
-one before until then.
+"""The refine job: apply landed registry extracts to silver.
+
+Run after each new extract lands.  An extract's candidates depend on its own
+rows only, so each extract is staged, cleaned and validated once and stored as a
+table of its own: accepted and rejected candidates, with the rules they broke.
+Silver, now or as of any extract, follows from the stored candidates in extract
+order.
+
+A stored extract is named by its time and by the input files that hold it.  A
+rerun finds it and does nothing; a stopped run goes on with the first extract
+that is missing; late rows or a replaced input table mean other files, so just
+the extracts in them are stored anew.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from clinimap.operators import silver
-from clinimap.plans.layers import QUARANTINE, Layers
+from clinimap.operators import refine, silver
+from clinimap.plans.layers import Layers
 from clinimap.plans.refine_flow import history_from_registry
-from clinimap.schemas import SILVER, SILVER_COLUMNS
+from clinimap.session import working_dir
 from clinimap.sources.tables import read_registry
-from clinimap.sources.versioned import VersionedTable
-
-LOG = T.StructType([T.StructField("committed_extract", T.TimestampType()), *SILVER.fields])
-
-
-class SilverStore:
-    """Silver as a log of committed changes: rows inserted or updated by each extract.
-
-    A run writes the changes and quarantined rows of all its pending extracts
-    (each row tagged with its extract) into the run's own log and quarantine
-    versions, then commits the extracts one at a time, in time order.  A
-    commit is an empty marker file named by (run, extract), created
-    atomically; readers see a logged row only when its (run, extract) pair is
-    committed, so every committed extract is a silver version that as-of
-    reads can return.  Without ``generation`` the newest readable one is used.
-    """
-
-    def __init__(self, layers: Layers, generation: int | None = None):
-        spark = layers.spark
-        self.generation = generation
-        self.spark = spark
-        self.log = VersionedTable(spark, f"{layers.root}/silver/log", LOG)
-        self.quarantine = VersionedTable(spark, f"{layers.root}/silver/quarantine", QUARANTINE)
-        self.commit_dir = f"{layers.root}/silver/commits"
-
-    def _fs(self):
-        jvm = self.spark._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.commit_dir)
-        return jvm, path, path.getFileSystem(self.spark._jsc.hadoopConfiguration())
-
-    def _mark(self, name: str) -> None:
-        """Create an empty marker file unless it exists."""
-        jvm, folder, fs = self._fs()
-        fs.mkdirs(folder)
-        marker = jvm.org.apache.hadoop.fs.Path(folder, name)
-        if not fs.exists(marker):
-            fs.create(marker, False).close()
-
-    def commit(self, run_version: str, extract_micros: int, providers: int, generation: int) -> None:
-        """Mark one extract of a run as committed, with the number of providers it had."""
-        self._mark(f"generation={generation},run={run_version},extract={extract_micros:020d},providers={providers}")
 
-    def complete(self, generation: int) -> None:
-        """Let readers see a generation."""
-        self._mark(f"complete={generation}")
 
-    def markers(self) -> list[dict[str, str]]:
-        """The fields of every marker; one marker per extract and generation."""
-        _, folder, fs = self._fs()
-        if not fs.exists(folder):
-            return []
-        names = [status.getPath().getName() for status in fs.listStatus(folder)]
-        return [dict(part.split("=") for part in name.split(",")) for name in names if "=" in name]
+def input_versions(registry: DataFrame) -> dict[int, str]:
+    """For each extract (in microseconds) a name for the files that hold its rows; ``registry`` must be a file scan."""
+    file = F.struct("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    held = registry.select(F.unix_micros("extracted_at").alias("extract"), file.alias("file")).distinct()
+    # One row per extract.
+    rows = held.groupBy("extract").agg(F.hex(F.xxhash64(F.sort_array(F.collect_list("file")))).alias("files")).collect()
+    return {row.extract: row.files for row in sorted(rows, key=lambda row: row.extract)}
 
-    def _commit_pairs(self) -> list[tuple[str, int]]:
-        markers = self.markers()
-        shown = self.generation
-        if shown is None:
-            shown = max([0, *(int(m["complete"]) for m in markers if "complete" in m)])
-        return sorted((m["run"], int(m["extract"])) for m in markers if m.get("generation") == str(shown))
 
-    def committed(self) -> DataFrame:
-        """One row per committed (run, extract); a small table (one row per extract)."""
-        rows = self.spark.createDataFrame(self._commit_pairs(), "run string, micros long")
-        return rows.select("run", F.timestamp_micros("micros").alias("extracted_at"))
-
-    def committed_runs(self) -> list[str]:
-        return sorted({run for run, _ in self._commit_pairs()})
-
-    def committed_extracts(self) -> DataFrame:
-        return self.committed().select("extracted_at")
-
-    def _visible(self, table: VersionedTable, schema: T.StructType, extract_col: str) -> DataFrame:
-        paths = table.committed_paths(set(self.committed_runs()))
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        rows = None
-        for run_version, path in paths.items():
-            part = self.spark.read.schema(schema).parquet(path).withColumn("run", F.lit(run_version))
-            rows = part if rows is None else rows.unionByName(part)
-        commits = F.broadcast(self.committed().withColumnRenamed("extracted_at", extract_col))
-        return rows.join(commits, ["run", extract_col], "left_semi").drop("run")
-
-    def changes(self) -> DataFrame:
-        return self._visible(self.log, LOG, "committed_extract")
-
-    def quarantined(self) -> DataFrame:
-        return self._visible(self.quarantine, QUARANTINE, "extracted_at")
-
-    def as_of(self, as_of=None) -> DataFrame:
-        """Silver as it stood after the last committed extract at or before ``as_of``."""
-        log = self.changes()
-        if as_of is not None:
-            log = log.filter(F.col("committed_extract") <= F.lit(as_of).cast("timestamp"))
-        return silver.silver_from_log(log)
-
-
-def run(spark: SparkSession, registry_root: str, layers: Layers | None = None) -> DataFrame:
-    """Apply every uncommitted extract; return silver after the last committed one."""
-    layers = layers or Layers(spark)
+def validated_candidates(spark: SparkSession, registry_root: str, layers: Layers | None = None) -> DataFrame:
+    """Every extract's candidates with the ``rules`` they broke; extracts not stored yet are stored first, in time order."""
+    layers = layers or Layers.of(spark, registry_root)
     layers.prepare()
     registry = read_registry(spark, registry_root)
-    # One row per extract (monthly), so this is small.
-    landed = {r.micros: r.providers for r in registry.groupBy(F.unix_micros("extracted_at").alias("micros"))
-              .agg(F.countDistinct("number").alias("providers")).collect()}
-    markers = [m for m in SilverStore(layers).markers() if "run" in m]
-    generation = max([0, *(int(m["generation"]) for m in markers)])
-    done = {int(m["extract"]): int(m["providers"]) for m in markers if int(m["generation"]) == generation}
-    if any(landed[e] > done.get(e, 0) for e in landed if done and e <= max(done)):
-        generation, done = generation + 1, {}  # late rows
-    store = SilverStore(layers, generation)
-    pending = registry.filter(F.unix_micros("extracted_at") > F.lit(max(done))) if done else registry
-    extracts = sorted(e for e in landed if not done or e > max(done))
-    if not extracts:
-        store.complete(generation)
-        return store.as_of()
-
-    hist = history_from_registry(pending)
-    # Both the changes and the quarantine derive from the flagged candidates:
-    # checkpoint them once instead of staging the pending extracts twice.
-    hist = hist.pinned()
-    # Seed each key's sequence with its committed silver row, so hashes are
-    # compared with silver as it stands; seeds are not changes themselves.
-    base = store.as_of()
-    seeds = base.select(F.lit(None).cast("timestamp").alias("extracted_at"), *SILVER_COLUMNS)
-    offered = hist.accepted.select(
-        "extracted_at", *[c for c in SILVER_COLUMNS if c not in ("ingested_at", "updated_at")])
-    changes = _changes_after(seeds, offered)
-    quarantined = hist.rejected.select(*[f.name for f in QUARANTINE.fields])
-
-    # A fresh run number, beyond the folders any earlier (possibly stopped) run left.
-    run_version = max(t.next_version() for t in (store.log, store.quarantine))
-    store.log.write(changes, run_version)
-    store.quarantine.write(quarantined, run_version)
-    for micros in extracts:  # one commit per extract, in time order
-        store.commit(run_version, micros, landed[micros], generation)
-    store.complete(generation)
-    return store.as_of()
-
-
-def _changes_after(seeds: DataFrame, offered: DataFrame) -> DataFrame:
-    """Rows that each offered extract inserts or updates, given the committed silver seeds."""
-    seq = seeds.unionByName(offered.withColumn("ingested_at", F.lit(None).cast("timestamp"))
-                            .withColumn("updated_at", F.lit(None).cast("timestamp")))
-    w = Window.partitionBy("npi", "address_key").orderBy(F.col("extracted_at").asc_nulls_first())
-    prev_hash = F.lag("source_hash").over(w)
-    first_ingest = F.first("ingested_at", ignorenulls=True).over(
-        w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    first_offer = F.min("extracted_at").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    labelled = seq.select(
-        "*", prev_hash.alias("_prev_hash"), first_ingest.alias("_seed_ingest"), first_offer.alias("_first_offer"))
-    offered_rows = labelled.filter(F.col("extracted_at").isNotNull())
-    is_insert = F.col("_prev_hash").isNull()
-    is_update = ~is_insert & (F.col("source_hash") != F.col("_prev_hash"))
-    return (offered_rows.filter(is_insert | is_update)
-            .withColumn("ingested_at", F.coalesce("_seed_ingest", "_first_offer"))
-            .withColumn("updated_at", F.when(is_update, F.col("extracted_at")))
-            .select(F.col("extracted_at").alias("committed_extract"), *SILVER_COLUMNS))
+    table = layers.table("silver/candidates")
+    wanted = {f"{extract:020d}-{files}": extract for extract, files in input_versions(registry).items()}
+    stored = set(table.versions())
+    pending = {name: extract for name, extract in wanted.items() if name not in stored}
+    if pending:
+        # All missing extracts are refined side by side, then each is committed by itself.
+        refined = working_dir(spark, f"refined-{uuid.uuid4().hex}")
+        rows = registry.where(F.col("extracted_at").isin([F.timestamp_micros(F.lit(extract)) for extract in pending.values()]))
+        flagged = history_from_registry(rows).flagged.withColumn("extract", F.unix_micros("extracted_at"))
+        flagged.write.partitionBy("extract").parquet(refined)
+        for name, extract in pending.items():
+            part = spark.read.schema(flagged.schema).parquet(refined).where(F.col("extract") == extract)
+            table.write(part.select(*[field.name for field in table.schema]), name)
+    paths = table.committed_paths(set(wanted))
+    return spark.read.schema(table.schema).parquet(*paths.values()) if paths else spark.createDataFrame([], table.schema)
+
+
+def run(spark: SparkSession, registry_root: str, layers: Layers | None = None, as_of=None) -> DataFrame:
+    """Apply every extract that isn't stored yet; return silver after the last one, or after the last by ``as_of``."""
+    accepted = refine.accepted_rows(validated_candidates(spark, registry_root, layers))
+    if as_of is not None:
+        accepted = accepted.where(F.col("extracted_at") <= F.lit(as_of).cast("timestamp"))
+    return silver.replay_history(accepted)
+
+
+def quarantine(spark: SparkSession, registry_root: str, layers: Layers | None = None) -> DataFrame:
+    """Rejected candidates of every stored extract, once per rule broken."""
+    rejected = refine.rejected_rows(validated_candidates(spark, registry_root, layers))
+    return rejected.select("extracted_at", "npi", "address_key", "source_hash", "rule")

@@ -18,7 +18,6 @@ from clinimap.plans import refine_job
 from clinimap.plans.layers import Layers
 from clinimap.plans.refine_flow import history, latest_extract
 from clinimap.plans.staging_flow import staged
-from clinimap.session import durable_dir
 
 # Default as-of time of the silver time-travel query: the end of the first year of extracts.
 AS_OF = "2024-12-31T23:59:59Z"
@@ -31,7 +30,7 @@ def bronze_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def reload_bronze(spark: SparkSession, root: str) -> DataFrame:
     """Full refresh of bronze: committed as the bronze table's new version and returned."""
-    layers = Layers(spark, durable_dir(spark, "layers", root))
+    layers = Layers.of(spark, root)
     layers.prepare()
     table = layers.table("bronze/provider")
     version = table.write(bronze_rows(spark, root))
@@ -74,14 +73,12 @@ def stage_row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def merge_silver_history(spark: SparkSession, root: str) -> DataFrame:
     """The refine job over every landed extract; silver after the last committed one."""
-    return refine_job.run(spark, root, Layers(spark, durable_dir(spark, "layers", root)))
+    return refine_job.run(spark, root)
 
 
 def silver_as_of(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
-    """Silver after the last extract at or before ``as_of``, read from committed versions."""
-    layers = Layers(spark, durable_dir(spark, "layers", root))
-    refine_job.run(spark, root, layers)
-    return refine_job.SilverStore(layers).as_of(as_of)
+    """Silver after the last extract at or before ``as_of``, read from the stored extracts."""
+    return refine_job.run(spark, root, as_of=as_of)
 
 
 def silver_quarantine(spark: SparkSession, root: str) -> DataFrame:

@@ -18,7 +18,6 @@ from clinimap.operators.staging import registry_addresses, registry_taxonomies
 from clinimap.plans.layers import Layers, staging_load
 from clinimap.plans.sql_common import STAGING_CTES
 from clinimap.plans.staging_flow import staged
-from clinimap.session import durable_dir
 from clinimap.sources.jdbc import number_range_predicates, reload_table, scan_table
 from clinimap.sources.tables import read_registry, read_table
 
@@ -28,7 +27,7 @@ ORIGIN = (42.362, -71.069)
 
 def stage_taxonomies(spark: SparkSession, root: str) -> DataFrame:
     """Staging load, taxonomy table: committed to the staging layer and returned."""
-    return staging_load(spark, root, Layers(spark, durable_dir(spark, "layers", root)))[0]
+    return staging_load(spark, root, Layers.of(spark, root))[0]
 
 
 STAGE_TAXONOMIES_SQL = f"WITH {STAGING_CTES} SELECT * FROM stage_taxonomies"
@@ -36,7 +35,7 @@ STAGE_TAXONOMIES_SQL = f"WITH {STAGING_CTES} SELECT * FROM stage_taxonomies"
 
 def stage_addresses(spark: SparkSession, root: str) -> DataFrame:
     """Staging load, address table: committed to the staging layer and returned."""
-    return staging_load(spark, root, Layers(spark, durable_dir(spark, "layers", root)))[1]
+    return staging_load(spark, root, Layers.of(spark, root))[1]
 
 
 STAGE_ADDRESSES_SQL = f"WITH {STAGING_CTES} SELECT * FROM stage_addresses"
@@ -125,6 +124,12 @@ def audit_out_of_state(spark: SparkSession, root: str, state: str = "MA") -> Dat
     return audit.out_of_state(s.taxonomies, s.addresses, state)
 
 
+def explain_unfindable_providers(spark: SparkSession, root: str) -> DataFrame:
+    """Why registered providers of the specialty can't be found by a distance search."""
+    s = staged(spark, root)
+    return audit.unfindable_providers(registry.current_records(s.registry), s.addresses)
+
+
 AUDIT_OUT_OF_STATE_SQL = f"""
 WITH {STAGING_CTES}
 SELECT t.number, t.taxonomy_code, t.is_primary FROM stage_taxonomies t

@@ -128,4 +128,16 @@ SILVER = T.StructType([
     T.StructField("ingested_at", T.TimestampType()), T.StructField("updated_at", T.TimestampType()),
 ])
 
+DIRECTORY = T.StructType([
+    *[T.StructField(c, S) for c in ("first_name", "last_name", "name", "addr1", "city", "state", "zip")],
+    T.StructField("lat", T.DoubleType()), T.StructField("lon", T.DoubleType()),
+])
+
+# Rows of every layer after each extract.
+REFRESH_REPORT = T.StructType([
+    T.StructField("extracted_at", T.TimestampType()),
+    *[T.StructField(c, T.LongType()) for c in
+      ("staged_taxonomies", "staged_addresses", "bronze_rows", "silver_rows", "directory_rows")],
+])
+
 SILVER_COLUMNS = [f.name for f in SILVER.fields]
