@@ -7,11 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clinimap.functions.geo import MILES_PER_DEGREE, haversine_miles
 from clinimap.functions.hashing import address_key
 from clinimap.functions.text import clean_address_text, zip5
 from clinimap.operators.nearest import nearest_places, usable_coordinates
-from clinimap.operators.service import GRID_LEVELS, ODD_LEVEL, grid_index, request_cells
+from clinimap.operators.service import count_holders_within, count_within
 from clinimap.session import checkpoint_dir
 
 REACH_MILES = 50.0
@@ -97,44 +96,6 @@ def practice_sites(accepted: DataFrame) -> DataFrame:
         "site_key", "address_key", "spellings", "providers", F.col("median_lat").alias("lat"), F.col("median_lon").alias("lon"))
 
 
-def _cells_to_search(origins: DataFrame) -> DataFrame:
-    """The grid cells around each origin, and whether all of a cell lies within the radius."""
-    size = F.element_at(F.array(*[F.lit(s) for s in GRID_LEVELS]), F.greatest(F.col("level"), F.lit(0)).cast("int") + 1)
-    middle = haversine_miles("origin_lat", "origin_lon", (F.col("cy") + 0.5) * size - 90, (F.col("cx") + 0.5) * size - 180)
-    inside = (F.col("level") != ODD_LEVEL) & (middle + size * (MILES_PER_DEGREE + 0.01) <= F.col("radius"))
-    return request_cells(origins).withColumn("inside", F.coalesce(inside, F.lit(False)))
-
-
-def count_within(origins: DataFrame, points: DataFrame) -> DataFrame:
-    """``id, total``: the summed ``weight`` of all points within ``radius`` miles of each origin; none, no row.
-
-    ``origins`` has distinct ``id`` and ``origin_lat, origin_lon, radius``;
-    ``points`` has ``lat, lon, weight``.  Cells that lie wholly within the
-    radius add their totals; only points in cells at its edge are measured.
-    """
-    grid = grid_index(points.groupBy("lat", "lon").agg(F.sum("weight").alias("weight")))
-    cells, at = _cells_to_search(origins), ["level", "cy", "cx"]
-    totals = grid.groupBy(*at).agg(F.sum("weight").alias("weight"))
-    whole = cells.where("inside").join(totals, at).select("id", "weight")
-    edge = cells.where("not inside").join(grid, at).where(haversine_miles("origin_lat", "origin_lon", "lat", "lon") <= F.col("radius"))
-    return whole.unionByName(edge.select("id", "weight")).groupBy("id").agg(F.sum("weight").alias("total"))
-
-
-def count_holders_within(origins: DataFrame, places: DataFrame) -> DataFrame:
-    """``id, total``: how many distinct ``number`` have one of their places within ``radius`` miles of each origin.
-
-    Numbers with one position count by ``count_within``; only those with several are told apart.
-    """
-    held = places.select("number", "lat", "lon").distinct()
-    several = held.groupBy("number").agg((F.count("*") > 1).alias("several"))
-    held = held.join(several, "number")
-    single = count_within(origins, held.where("not several").withColumn("weight", F.lit(1).cast("long")))
-    met = _cells_to_search(origins).join(grid_index(held.where("several")), ["level", "cy", "cx"]).where(
-        haversine_miles("origin_lat", "origin_lon", "lat", "lon") <= F.col("radius"))
-    others = met.groupBy("id").agg(F.countDistinct("number").alias("total"))
-    return single.unionByName(others).groupBy("id").agg(F.sum("total").alias("total"))
-
-
 def underserved_areas(every: DataFrame, practices: DataFrame, searches: DataFrame, reach: float = REACH_MILES) -> DataFrame:
     """Per ZIP code: its centre, how far the nearest practice is, and providers and searches within reach.
 

@@ -1,8 +1,9 @@
 """JSON array files: one array per group, nesting kept, readable back with a schema.
 
-A group's array is streamed as lines (``[``, one record per line with a
-leading comma after the first, ``]``) by one writer task, so no group is
-ever gathered into a single in-memory value.  Files are laid out like a
+A group's array is a file of lines (``[``, one record per line with a leading
+comma after the first, ``]``).  Many tasks order and serialize a group's
+records; only its file is put together by one writer, which streams the lines,
+so no group is ever gathered into a single in-memory value.  Files are laid out like a
 partitioned table, one folder per group value.
 """
 
@@ -10,10 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clinimap.session import checkpoint_dir
+
 _LAST_LINE = 2 ** 62
 
 
@@ -28,10 +31,16 @@ def write_json_arrays(df: DataFrame, path: str, by: Sequence[str], order: Sequen
     by = list(by)
     fields = [c for c in df.columns if c not in by and c not in hidden]
     record = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
-    w = Window.partitionBy(*by).orderBy(*order)
-    numbered = df.select(*by, record.alias("_json"), F.row_number().over(w).cast("long").alias("_line"))
-    lines = numbered.select(*by, "_line", F.when(F.col("_line") == 1, F.col("_json"))
-                            .otherwise(F.concat(F.lit(","), F.col("_json"))).alias("value"))
+    checkpoint_dir(df.sparkSession)
+    # Ids rise with the ranges. They are kept, as the ranges come from a sample and could differ in a second run.
+    numbered = (df.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+                .select(*by, record.alias("_json"), (F.monotonically_increasing_id() + 1).alias("_line")).checkpoint())
+    # One row per file.
+    first = numbered.groupBy(*by).agg(F.min("_line").alias("_first"))
+    same = [F.col(f"n.{c}").eqNullSafe(F.col(f"f.{c}")) for c in by]
+    joined = numbered.alias("n").join(F.broadcast(first.alias("f")), same)
+    comma = F.when(F.col("_line") == F.col("_first"), "").otherwise(",")
+    lines = joined.select(*[f"n.{c}" for c in by], "_line", F.concat(comma, "_json").alias("value"))
     keys = df.select(*by)
     if groups is not None:
         keys = keys.unionByName(groups.select(*by))

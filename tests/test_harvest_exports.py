@@ -96,6 +96,16 @@ def test_json_array_round_trip_with_empty_group(spark, scratch_dir):
     assert sorted((r.g, r.n, r.s) for r in back.collect()) == [("a", 1, "x"), ("a", 2, None), ("b", 3, "z")]
 
 
+def test_json_array_of_a_large_group_keeps_its_order(spark, scratch_dir):
+    rows = spark.range(5000).select(F.when(F.col("id") % 50 == 0, "b").otherwise("a").alias("g"), (5000 - F.col("id")).alias("n"))
+    path = os.path.join(scratch_dir, "arrays")
+    write_json_arrays(rows.repartition(7), path, by=["g"], order=["n"])
+    for g, count in (("a", 4900), ("b", 100)):
+        files = [f for f in os.listdir(os.path.join(path, f"g={g}")) if f.endswith(".txt")]
+        found = json.loads(open(os.path.join(path, f"g={g}", files[0])).read())
+        assert len(files) == 1 and len(found) == count and [r["n"] for r in found] == sorted(r["n"] for r in found)
+
+
 def exports_df(spark, bodies):
     return spark.createDataFrame([(i, T0, "api", b) for i, b in enumerate(bodies)], DIRECTORY_EXPORTS)
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import addr, record, registry, tax
-from clinimap.operators import areas, nearest
+from clinimap.operators import areas, nearest, service
 from clinimap.operators.registry import current_records
 from clinimap.operators.staging import registry_addresses, stage_addresses
 
@@ -52,8 +52,8 @@ def test_counts_within_reach_equal_all_pairs(spark):
     for radius in (0.0, 50.0, 700.0):
         asked = spark.createDataFrame([(str(i), *at, radius) for i, at in enumerate(origins)], "id string, origin_lat double, origin_lon double, radius double")
         near = {str(i): [k for k, p in enumerate(points) if miles(*at, *p) <= radius] for i, at in enumerate(origins)}
-        assert {r.id: r.total for r in areas.count_within(asked, table).collect()} == {i: len(ks) for i, ks in near.items() if ks}
-        assert {r.id: r.total for r in areas.count_holders_within(asked, table).collect()} == {i: len({k % 350 for k in ks}) for i, ks in near.items() if ks}
+        assert {r.id: r.total for r in service.count_within(asked, table).collect()} == {i: len(ks) for i, ks in near.items() if ks}
+        assert {r.id: r.total for r in service.count_holders_within(asked, table).collect()} == {i: len({k % 350 for k in ks}) for i, ks in near.items() if ks}
 
 
 def test_addresses_take_the_nearest_kind_of_position(spark):
