@@ -13,9 +13,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clinimap.functions.text import is_json
+from clinimap.functions.text import full_name, is_json
+from clinimap.operators.directory import practice_locations
 from clinimap.operators.registry import NEUROLOGY_CODE, has_primary_code
-from clinimap.schemas import HARVEST_RECORD
+from clinimap.operators.staging import stage_addresses
+from clinimap.schemas import COORD, HARVEST_RECORD
 
 # Records requested per page and the most a shard may return.
 PAGE_SIZE = 200
@@ -142,3 +144,30 @@ def raw_extracts(records: DataFrame, shards: DataFrame, code: str = NEUROLOGY_CO
           .withColumn("extract_state", F.lit("MA")))
     cols = ["run_id", "extract_state", "shard_rank", "skip", "position", *RECORD_FIELDS]
     return ri.select(*cols).unionByName(ma.select(*cols))
+
+
+def newest_records(pages: DataFrame) -> DataFrame:
+    """Each provider's newest harvested record, with its ``run_id``, from the best run of every shard.
+
+    That is the newest run that no error or invalid page cut short or, where
+    there is none, the newest; so a failed run doesn't empty a shard.
+    """
+    seen = pages.groupBy(*SHARD).agg(F.max("fetched_at").alias("latest"))
+    complete = (~F.col("stop").isin("error", "invalid")).alias("complete")
+    best = (stop_report(pages).join(seen, list(SHARD)).groupBy("shard_rank")
+            .agg(F.max(F.struct(complete, "latest", "run_id")).alias("best")).select("shard_rank", "best.run_id"))
+    chosen = pages.join(best, list(SHARD), "left_semi")
+    fetched = chosen.groupBy(*SHARD, "skip").agg(F.max("fetched_at").alias("fetched_at"))
+    records = page_records(chosen).where("number is not null").join(fetched, [*SHARD, "skip"])
+    newest = Window.partitionBy("number").orderBy(F.desc("fetched_at"), "shard_rank", "skip", "position")
+    return records.withColumn("_rn", F.row_number().over(newest)).where("_rn = 1").select("run_id", *RECORD_FIELDS)
+
+
+def harvested_directory(pages: DataFrame, code: str = NEUROLOGY_CODE) -> DataFrame:
+    """The practice locations of all harvested providers with the primary specialty, and the run each comes from."""
+    nowhere = F.lit(None).cast(COORD)  # search pages carry no coordinates
+    cohort = newest_records(pages).where(is_cohort(code)).withColumn("addresses", F.transform(
+        "addresses", lambda a: a.withField("latitude", nowhere).withField("longitude", nowhere)))
+    return practice_locations(stage_addresses(cohort, ("run_id",), names=True)).select(
+        "number", full_name("first_name", "last_name").alias("name"), F.col("address_1").alias("addr1"), "city", "state",
+        F.col("postal_code").alias("zip"), F.col("run_id").cast("long").alias("run_id"))

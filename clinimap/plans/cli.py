@@ -4,6 +4,7 @@
     python -m clinimap.plans.cli stage   <tables>   staging load (taxonomy and address tables)
     python -m clinimap.plans.cli refine  <tables>   apply newly landed extracts to silver
     python -m clinimap.plans.cli harvest <tables>   captured pages to per-run JSON array extracts
+    python -m clinimap.plans.cli load    <tables>   directory of all harvest runs, after each run
     python -m clinimap.plans.cli serve   <tables>   answer a table of logged service requests
     python -m clinimap.plans.cli publish <tables>   rebuild the searchable directory
 
@@ -37,6 +38,8 @@ def run_job(spark: SparkSession, job: str, tables: str, folder: str | None = Non
     if job == "harvest":
         extracts, path, _ = harvest_queries.run_harvest(spark, tables, f"{layers.root}/harvest_extracts")
         return f"{extracts.count()} records written to {path}, their counts to {layers.root}/harvest_extracts-reports"
+    if job == "load":
+        return f"{harvest_queries.load_harvested_directory(spark, tables, f'{layers.root}/harvested_directory').count()} practice locations are listed"
     if job == "serve":
         directory = refresh_job.stored_table(layers, "directory")
         pages, totals = service_queries.answer_requests(spark, tables, f"{layers.root}/service", directory)
@@ -46,7 +49,7 @@ def run_job(spark: SparkSession, job: str, tables: str, folder: str | None = Non
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="clinimap")
-    parser.add_argument("job", choices=["refresh", "stage", "refine", "harvest", "serve", "publish"])
+    parser.add_argument("job", choices=["refresh", "stage", "refine", "harvest", "load", "serve", "publish"])
     parser.add_argument("tables", help="folder holding the input tables")
     parser.add_argument("--layers", default=None, help="root folder of the persisted layers")
     parser.add_argument("--master", default=None)

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from clinimap.operators import harvest, insights
 from clinimap.operators.registry import current_records
 from clinimap.schemas import HARVEST_RECORD
-from clinimap.session import working_dir
+from clinimap.session import durable_dir, working_dir
 from clinimap.sources.json_arrays import read_json_arrays, write_json_arrays
 from clinimap.sources.tables import read_registry, read_table
 from clinimap.sources.versioned import VersionedTable
@@ -78,6 +78,15 @@ def harvest_raw_extracts(spark: SparkSession, root: str) -> DataFrame:
     return run_harvest(spark, root)[0]
 
 
+def load_harvested_directory(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The directory job after a harvest run: write the directory of all runs as a table and read it back.
+
+    A load that fails leaves the table as it was.
+    """
+    table = VersionedTable(spark, out or f"{durable_dir(spark, 'search', root)}/harvested_directory")
+    return table.read(table.write(harvest.harvested_directory(_pages(spark, root))))
+
+
 RAW_EXTRACT_RECORD = T.StructType(list(HARVEST_RECORD.fields))
 
 
