@@ -123,7 +123,10 @@ def validate_candidates(candidates: DataFrame, batch: Sequence[str] = ()) -> Dat
 
 
 def layer_width_violations(layer: str, df: DataFrame, widths: dict[str, int], number_col: str) -> DataFrame:
-    """Values longer than their declared width, one row per (row, column)."""
+    """Values longer than their declared width, one row per (row, column).
+
+    ``length`` is what the width limits: the characters before any trailing spaces.
+    """
     cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
                       for c in widths])
     limits = F.create_map(*[x for c, n in widths.items() for x in (F.lit(c), F.lit(n))])
@@ -131,7 +134,7 @@ def layer_width_violations(layer: str, df: DataFrame, widths: dict[str, int], nu
     length = F.length(rtrim_spaces(F.col("cell.value")))
     return (exploded.filter(F.col("cell.value").isNotNull() & (length > limits[F.col("cell.column_name")]))
             .select(F.lit(layer).alias("layer"), "number", "cell.column_name", "cell.value",
-                    F.length(F.col("cell.value")).cast("int").alias("length")))
+                    length.cast("int").alias("length")))
 
 
 def check_layer_widths(taxonomies: DataFrame, addresses: DataFrame, bronze: DataFrame) -> DataFrame:

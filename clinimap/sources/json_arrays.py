@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -55,20 +55,39 @@ def write_json_arrays(df: DataFrame, path: str, by: Sequence[str], order: Sequen
      .write.mode("errorifexists").partitionBy(*by).text(path))
 
 
+def _records(elements: DataFrame, text: Column, schema: StructType) -> DataFrame:
+    """JSON objects as rows with the columns of ``schema``, then the other columns of ``elements``; malformed ones raise an error."""
+    others = [c for c in elements.columns if c != "value"]
+    parsed = elements.select(F.from_json(text, schema, {"mode": "FAILFAST"}).alias("_record"), *others)
+    return parsed.select(*[F.col("_record").getField(f.name).alias(f.name) for f in schema.fields], *others)
+
+
 def read_json_arrays(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """One row per array element of every file below ``path``, group columns included.
+    """One row per array element of every file that ``write_json_arrays`` wrote below ``path``, group columns included.
 
+    Each element has its own line, so several tasks read one large file.
     ``[]`` files give no rows; the declared schema keeps every column.
     """
-    return spark.read.schema(schema).option("multiLine", True).json(path)
+    lines = spark.read.text(path).where(~F.col("value").isin("[", "]"))
+    return _records(lines, F.regexp_replace("value", "^,", ""), schema)
 
 
-def scan_json_nested(spark: SparkSession, paths, schema: StructType | None = None) -> DataFrame:
-    """Read multi-line JSON array files, one row per element.
+def scan_json_nested(spark: SparkSession, paths, schema: StructType | None = None, indent: int | None = None) -> DataFrame:
+    """Read JSON array files, one row per element.
 
-    Without a schema the nested schema is inferred (an extra pass over the
-    files); pipelines pass one, since a file holding ``[]`` infers no columns.
+    With ``indent``, the number of spaces that the file's elements are indented
+    by (2 for Python's ``json.dump(rows, file, indent=2)``), files are split at
+    the elements' first lines, so that several tasks read one large file; this
+    needs a schema.  Without it a task parses a whole file, in any layout, and
+    a missing schema is inferred in an extra pass over the files.
     """
+    if indent is not None:
+        if schema is None:
+            raise ValueError("indented arrays are read with a declared schema")
+        # No string in JSON holds a line break, so this can only begin an element.
+        start = "\n" + " " * indent + "{"
+        parts = spark.read.option("lineSep", start).text(paths).where(~F.col("value").rlike(r"^\s*\[\s*(\]\s*)?\z"))
+        return _records(parts, F.concat(F.lit("{"), F.regexp_replace("value", r"\s*(,|\])\s*\z", "")), schema)
     reader = spark.read.option("multiLine", True)
     if schema is not None:
         reader = reader.schema(schema)

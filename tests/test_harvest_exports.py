@@ -10,11 +10,12 @@ import json
 import os
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clinimap.operators import exports as ex
 from clinimap.operators import harvest
 from clinimap.schemas import DIRECTORY_EXPORTS, HARVEST_PAGES, HARVEST_RECORD, HARVEST_SHARDS, SEARCH_REQUESTS
-from clinimap.sources.json_arrays import read_json_arrays, write_json_arrays
+from clinimap.sources.json_arrays import read_json_arrays, scan_json_nested, write_json_arrays
 
 T0 = dt.datetime(2024, 5, 1, 12, 0, 0)
 
@@ -90,7 +91,6 @@ def test_json_array_round_trip_with_empty_group(spark, scratch_dir):
     text = "".join(open(os.path.join(path, "g=c", f)).read() for f in os.listdir(os.path.join(path, "g=c"))
                    if f.endswith(".txt"))
     assert json.loads(text) == []
-    from pyspark.sql import types as T
     back = read_json_arrays(spark, path, T.StructType([T.StructField("n", T.LongType()),
                                                        T.StructField("s", T.StringType())]))
     assert sorted((r.g, r.n, r.s) for r in back.collect()) == [("a", 1, "x"), ("a", 2, None), ("b", 3, "z")]
@@ -106,6 +106,25 @@ def test_json_array_of_a_large_group_keeps_its_order(spark, scratch_dir):
         assert len(files) == 1 and len(found) == count and [r["n"] for r in found] == sorted(r["n"] for r in found)
 
 
+def test_indented_arrays_are_read_in_parts(spark, scratch_dir):
+    rows = [{"n": i, "s": ["a],", "{", "  {\n  {", None, "é"][i % 5], "deep": [{"x": i}, {"x": None}] if i % 3 else []} for i in range(3000)]
+    for name, held in (("many", rows), ("one", rows[:1]), ("none", [])):
+        with open(os.path.join(scratch_dir, f"{name}.json"), "w", encoding="utf-8") as file:
+            json.dump(held, file, indent=2)
+    schema = T.StructType.fromDDL("n long, s string, deep array<struct<x: long>>")
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        many = scan_json_nested(spark, os.path.join(scratch_dir, "many.json"), schema, indent=2)
+        assert many.rdd.getNumPartitions() > 5
+        assert [r.asDict(recursive=True) for r in many.orderBy("n").collect()] == rows
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+    every = scan_json_nested(spark, [os.path.join(scratch_dir, f"{name}.json") for name in ("many", "one", "none")], schema, indent=2)
+    assert every.count() == 3001
+    assert scan_json_nested(spark, os.path.join(scratch_dir, "many.json"), schema).count() == 3000
+
+
 def exports_df(spark, bodies):
     return spark.createDataFrame([(i, T0, "api", b) for i, b in enumerate(bodies)], DIRECTORY_EXPORTS)
 

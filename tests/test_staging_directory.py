@@ -152,13 +152,14 @@ def test_fused_directory_equals_staging_join(spark, data_dir):
         assert fused == sorted(map(tuple, s.directory_by_join().collect()), key=repr)
 
 
-def test_deep_pages_use_the_global_rank(spark, monkeypatch):
-    from clinimap.operators import ranking
+def test_pages_equal_the_top_of_the_order_at_any_depth(spark):
+    from clinimap.operators.ranking import top_n
 
     rows = [(f"F{i % 7}", f"L{i}", f"N{i % 13}", f"{i} St", "Boston", "MA", "02114", 42.0 + i / 1000, -71.0)
             for i in range(57)]
     df = _directory(spark, rows)
-    shallow = [tuple(r) for r in d.paginate_directory(df, 10, 20).orderBy("position").collect()]
-    monkeypatch.setattr(ranking, "TOP_K_PAGE_ROWS", 5)
-    deep = [tuple(r) for r in d.paginate_directory(df, 10, 20).orderBy("position").collect()]
-    assert shallow == deep and [r[0] for r in deep] == list(range(21, 31))
+    top = [r["last_name"] for r in top_n(df, d.tie_order(), 57).orderBy("rank").collect()]
+    for offset in (0, 20, 50):
+        page = d.paginate_directory(df, 10, offset).orderBy("position").collect()
+        assert [r["position"] for r in page] == list(range(offset + 1, min(offset + 10, 57) + 1))
+        assert [r["last_name"] for r in page] == top[offset:offset + 10]
