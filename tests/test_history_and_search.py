@@ -5,10 +5,11 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from builders import addr, record, registry, tax, ts
 from clinimap.functions.text import is_json
-from clinimap.operators import alerts, audit, corrections, dimension, exports
+from clinimap.operators import alerts, audit, corrections, dimension, exports, service
 from clinimap.operators.directory import directory_from_cohort, filter_radius, search_text
 from clinimap.operators.registry import current_records, primary_specialty_cohort
 from clinimap.operators.staging import stage_addresses
@@ -93,6 +94,15 @@ def test_alerts_equal_searching_both_directories(spark):
     assert sorted((*r[:-1], round(r[-1], 6)) for r in found) == sorted(want) and want
 
 
+def test_listings_of_a_split_cell_are_all_found(spark, monkeypatch):
+    monkeypatch.setattr(service, "SHARE", 3)
+    held = registry(spark, [record(str(n), last=f"Doe{n}", addresses=[addr(f"{n} A St", lat=42.0, lon=-71.0)]) for n in range(20)])
+    asked = spark.createDataFrame([(i, ts(1), "api", None, 42.0, -71.0, 5.0) for i in range(10)],
+                                  "request_id long, requested_at timestamp, channel string, q string, lat double, lon double, radius double")
+    before = asked.withColumn("requested_at", F.lit("2000-01-01").cast("timestamp"))
+    assert alerts.new_matches(before, alerts.directory_periods(held), n=100).count() == 200
+
+
 def test_reasons_why_providers_cannot_be_found(spark):
     here = [addr()]
     rows = {"fine": ([tax()], here), "other": ([tax("X")], here), "code_spelling": ([tax(" 2084n0400x ")], here), "not_primary": ([tax(primary=None)], here),
