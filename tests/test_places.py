@@ -45,6 +45,29 @@ def test_nearest_places_equal_all_pairs(spark, count):
     assert got == want
 
 
+def _crowd(spark, draw, count, columns):
+    return spark.createDataFrame([(42 + draw.uniform(0, 0.2), -71 + draw.uniform(0, 0.2)) for _ in range(count)], columns)
+
+
+def test_nearest_places_of_a_crowded_city_measure_few_pairs(spark, monkeypatch):
+    draw, pairs, ranked = random.Random(11), [], nearest._ranked
+    monkeypatch.setattr(nearest, "_ranked", lambda met, n: pairs.append(met.count()) or ranked(met, n))
+    places = _crowd(spark, draw, 2000, "lat double, lon double").select(
+        F.concat_ws(" ", "lat", "lon").alias("key"), F.lit(0).alias("position"), "lat", "lon", F.struct("lat").alias("place"))
+    assert nearest.nearest_places(_crowd(spark, draw, 100, "at_lat double, at_lon double"), places, 3).count() == 300
+    assert sum(pairs) < 100 * 2000 / 5
+
+
+def test_counts_within_reach_measure_only_points_at_the_edge(spark, monkeypatch):
+    draw, pairs, at_edge = random.Random(12), [], service._points_at_edge
+    monkeypatch.setattr(service, "_points_at_edge", lambda cells, grid: pairs.append(at_edge(cells, grid).count()) or at_edge(cells, grid))
+    points = _crowd(spark, draw, 4000, "lat double, lon double").withColumn("weight", F.lit(1).cast("long"))
+    origins = _crowd(spark, draw, 20, "origin_lat double, origin_lon double").select(
+        F.concat_ws(" ", "origin_lat", "origin_lon").alias("id"), "origin_lat", "origin_lon", F.lit(5.0).alias("radius"))
+    assert service.count_within(origins, points).count() == 20
+    assert sum(pairs) < 20 * 4000 / 2
+
+
 def test_counts_within_reach_equal_all_pairs(spark):
     draw = random.Random(4)
     points, origins = _positions(draw, 500), _positions(draw, 40)
