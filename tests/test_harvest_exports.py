@@ -9,6 +9,7 @@ import datetime as dt
 import json
 import os
 
+from builders import NEURO, record, registry
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -193,6 +194,24 @@ def test_harvest_coverage_gap_laws(spark, data_dir):
         assert min(r.expected, r.harvested, r.missing, r.unexpected) >= 0
 
 
+def test_harvest_coverage_gap_shares_expected_numbers_between_runs(spark):
+    """Made-up pages of two runs; the numbers a shard expects aren't repeated for every run."""
+    from clinimap.operators.insights import harvest_coverage_gap
+
+    current = registry(spark, [record(number=n) for n in ("1", "2", "3")])
+    shards = spark.createDataFrame([(0, "MA", None), (1, "RI", None)], "shard_rank int, state string, city string")
+
+    def page(run, *numbers):
+        found = [{"number": n, "taxonomies": [{"code": NEURO, "primary": True}]} for n in numbers]
+        return run, 0, 0, 200, json.dumps({"results": found})
+
+    pages = spark.createDataFrame([page(1, "1", "2", "9", "9", None), page(2)], "run_id long, shard_rank int, skip int, status int, body string")
+    gaps = harvest_coverage_gap(current, shards, pages)
+    assert sorted(map(tuple, gaps.collect())) == [(1, 0, 3, 4, 1, 2), (1, 1, 0, 0, 0, 0), (2, 0, 3, 0, 3, 0), (2, 1, 0, 0, 0, 0)]
+    plan = gaps._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("LeftAnti") == 0
+
+
 def test_directory_payloads_round_trip_the_directory(spark, data_dir):
     from collections import Counter
 
