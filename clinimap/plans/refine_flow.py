@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinimap.operators import refine, silver
-from clinimap.operators.registry import NEUROLOGY_CODE, distinct_records, filter_primary_specialty
+from clinimap.operators.registry import NEUROLOGY_CODE, cohort_records
 from clinimap.operators.staging import stage_addresses, stage_taxonomies
 from clinimap.session import checkpoint_dir
 from clinimap.sources.tables import read_registry
@@ -57,8 +57,7 @@ class History:
 
 def history_from_registry(registry: DataFrame, code: str = NEUROLOGY_CODE) -> History:
     """Every extract staged, reloaded into bronze, refined and validated, keyed by extract."""
-    rows = distinct_records(registry)
-    cohort = filter_primary_specialty(rows, code)
+    cohort = cohort_records(registry, code)
     tax = stage_taxonomies(cohort, BATCH)
     addr = stage_addresses(cohort, BATCH)
     bronze = refine.reload_bronze_rows(tax, addr, F.col("extracted_at"), BATCH)

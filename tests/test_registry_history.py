@@ -10,10 +10,12 @@ import os
 from builders import addr, record, registry, tax, ts
 from clinimap.operators.registry import (
     cohort_changes_by_extract,
+    cohort_periods,
     extract_delivery_report,
     registry_number_checks,
     registry_record_changes,
 )
+from clinimap.plans.refine_flow import history_from_registry
 from clinimap.schemas import REGISTRY_RECORD
 
 
@@ -120,3 +122,18 @@ def test_approximate_queries_stay_within_their_bounds(spark, data_dir):
         target = math.ceil(q * n)
         ranks = [i + 1 for i, d in enumerate(distances) if d == value]
         assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n
+
+
+def test_cohort_periods_end_with_any_next_record_after_one_shuffle(spark):
+    left = record("1", taxonomies=[tax("207Q00000X")], extracted=ts(3))
+    rows = [record("1", extracted=ts(1)), record("1", extracted=ts(1)), left, record("1", extracted=ts(5)), record("2", extracted=ts(2))]
+    periods = cohort_periods(registry(spark, rows))
+    assert sorted((r.number, r.extracted_at, r.valid_to) for r in periods.collect()) == [("1", ts(1), ts(3)), ("1", ts(5), None), ("2", ts(2), None)]
+    plan = registry(spark, rows).transform(cohort_periods)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_history_drops_other_specialties_before_it_looks_for_copies(spark):
+    plan = history_from_registry(registry(spark, [record("1"), record("1")])).flagged._jdf.queryExecution().optimizedPlan().toString()
+    # Plans are printed from the result down to the input.
+    assert plan.rindex("Filter (coalesce(exists(taxonomies") > plan.rindex("Aggregate [number")
