@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clinimap.operators.registry import latest_per_key
+from clinimap.operators.registry import filter_primary_specialty, latest_per_key
 from clinimap.plans.layers import QUARANTINE
 from clinimap.plans.refine_flow import history_from_registry
 from clinimap.schemas import REGISTRY_RECORD, SILVER
@@ -54,6 +54,8 @@ def silver_upsert(spark: SparkSession, source: str, out: str, pattern: str = "*.
         T.StructField("number", T.StringType()), *QUARANTINE.fields]), ["number"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        # Records outside the specialty never change silver, which keeps what it once accepted.
+        batch = filter_primary_specialty(batch)
         landing.write(batch_id, batch)
         touched = batch.select("number").distinct()
         rows = landing.rows_for(touched)

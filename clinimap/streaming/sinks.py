@@ -66,8 +66,7 @@ class BucketedLanding:
     """Landed stream rows partitioned by a hash bucket of their key columns.
 
     Reading back the rows of the keys a micro-batch touched then scans only
-    the touched buckets: the semi-join on (bucket, keys) prunes partitions
-    dynamically, instead of rescanning every landed row each batch.  A batch
+    the touched buckets, instead of rescanning every landed row each batch.  A batch
     is visible once its commit marker exists; if a stop falls between the
     row write and the marker, the replayed batch lands its rows again, which
     readers absorb because landed copies are deduplicated downstream.
@@ -105,9 +104,11 @@ class BucketedLanding:
         if not committed:
             return self.spark.createDataFrame([], self.schema).select(*self.columns)
         landed = self.spark.read.schema(self.schema).parquet(f"{self.path}/rows")
-        wanted = keys.select(*self.keys).distinct().withColumn("_bucket", self._bucket())
-        return (landed.filter(F.col(BATCH_COL).isin(committed))
-                .join(wanted, ["_bucket", *self.keys], "left_semi")
+        wanted = keys.select(*self.keys).distinct()
+        touched = [row[0] for row in wanted.select(self._bucket()).distinct().collect()]  # at most one row per bucket
+        # Joined by the keys alone, the rows of a key stay together for what follows.
+        return (landed.filter(F.col(BATCH_COL).isin(committed) & F.col("_bucket").isin(touched))
+                .join(wanted, self.keys, "left_semi")
                 .select(*self.columns))
 
 

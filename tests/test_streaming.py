@@ -137,3 +137,11 @@ def test_stream_queries_read_tables_of_several_files(spark, scratch_dir):
         root = os.path.join(scratch_dir, name)
         rows.repartition(parts).write.parquet(os.path.join(root, "registry_records.parquet"))
         assert stream_current_registry(spark, root).count() == 20
+
+
+def test_silver_stream_lands_only_records_of_the_specialty(spark, scratch_dir):
+    source, out = os.path.join(scratch_dir, "registry"), os.path.join(scratch_dir, "out")
+    registry(spark, [record("1"), record("2", taxonomies=[tax("207Q00000X")])]).write.parquet(source)
+    found, _ = silver_upsert(spark, source, out)
+    assert [r.npi for r in found.collect()] == ["1"]
+    assert [r.number for r in spark.read.parquet(f"{out}/landing/rows").collect()] == ["1"]
