@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from clinimap import schemas
 from clinimap.operators import refine, silver
-from clinimap.operators.insights import directory_changes_by_extract
-from clinimap.operators.registry import NEUROLOGY_CODE, distinct_records, filter_primary_specialty
+from clinimap.operators.directory import build_directory
+from clinimap.operators.insights import directory_changes
+from clinimap.operators.registry import NEUROLOGY_CODE, cohort_periods
 from clinimap.operators.staging import stage_addresses, stage_taxonomies
 from clinimap.plans import refine_job
 from clinimap.plans.layers import Layers
@@ -38,8 +39,7 @@ def layer_sizes_by_extract(registry: DataFrame, accepted: DataFrame, code: str =
     accepted.
     """
     batch = ("extracted_at", "valid_to")
-    next_record = F.lead("extracted_at").over(Window.partitionBy("number").orderBy("extracted_at"))
-    cohort = filter_primary_specialty(distinct_records(registry).withColumn("valid_to", next_record), code)
+    cohort = cohort_periods(registry, code)
     taxonomies, addresses = stage_taxonomies(cohort, batch), stage_addresses(cohort, batch)
     # A record without a successor has no end; joins on the end need a value.
     open_end = F.coalesce("valid_to", F.lit("9999-12-31").cast("timestamp"))
@@ -53,7 +53,7 @@ def layer_sizes_by_extract(registry: DataFrame, accepted: DataFrame, code: str =
         changes = rows.select(F.explode(moves).alias("move")).groupBy(F.col("move.at").alias("extracted_at")).agg(F.sum("move.change").alias(name))
         # One row per extract on both sides.
         per_extract = per_extract.join(F.broadcast(changes), "extracted_at", "left")
-    directory = directory_changes_by_extract(registry, code).select("extracted_at", F.col("listed").alias("directory_rows"))
+    directory = directory_changes(registry.select("extracted_at").distinct(), cohort).select("extracted_at", F.col("listed").alias("directory_rows"))
     running = lambda name: F.sum(F.coalesce(name, F.lit(0))).over(so_far).cast("long").alias(name)
     return per_extract.join(F.broadcast(directory), "extracted_at").select(
         "extracted_at", running("staged_taxonomies"), running("staged_addresses"), running("bronze_rows"), running("silver_rows"), "directory_rows")
@@ -89,6 +89,6 @@ def refresh(spark: SparkSession, registry_root: str, layers: Layers | None = Non
         taxonomies, addresses = (spark.read.schema(TABLES[name]).parquet(f"{folder}/{name}") for name in ("taxonomies", "addresses"))
         refine.reload_bronze_rows(taxonomies, addresses, latest_extract(s.registry)).write.parquet(f"{folder}/bronze")
         silver.replay_history(accepted).write.parquet(f"{folder}/silver")
-        s.directory().write.parquet(f"{folder}/directory")
+        build_directory(taxonomies, addresses).write.parquet(f"{folder}/directory")
         layer_sizes_by_extract(s.registry, accepted).write.parquet(f"{folder}/report")
     return stored_table(layers, "report")
