@@ -9,7 +9,7 @@ from clinimap.functions.text import clean_address_text, zip5
 from clinimap.operators.areas import REACH_MILES, median_position
 from clinimap.operators.directory import DIRECTORY_STATES
 from clinimap.operators.nearest import usable_coordinates
-from clinimap.operators.service import count_within, groups_within, index_directory, nearest_pages
+from clinimap.operators.service import any_within, groups_within, index_directory, nearest_pages
 from clinimap.session import checkpoint_dir
 
 SHOWN = 100
@@ -43,7 +43,7 @@ def answer_places(texts: DataFrame, addresses: DataFrame, directory: DataFrame,
     named = texts.join(places, "text").checkpoint()
     origins = named.select(F.col("place").alias("id"), F.col("lat").alias("origin_lat"), F.col("lon").alias("origin_lon"),
                            F.lit(reach).alias("radius")).distinct()
-    served = count_within(origins, indexed.select("lat", "lon", F.lit(1).cast("long").alias("weight")))
+    served = any_within(origins, indexed.select("lat", "lon"))
     meant = (named.join(served.select(F.col("id").alias("place")), "place").groupBy("text", "requests")
              .agg(F.min(F.struct((-F.col("rows")).alias("rows"), "place", "lat", "lon")).alias("best"))
              .select("text", "requests", "best.place", "best.lat", "best.lon").checkpoint())
@@ -74,7 +74,7 @@ def choose_cities(searches: DataFrame, practices: DataFrame, n: int = CITIES, re
     origins = searches.groupBy("lat", "lon").agg(F.count("*").alias("searches")).select(
         F.struct("lat", "lon").alias("id"), F.col("lat").alias("origin_lat"), F.col("lon").alias("origin_lon"),
         F.lit(reach).alias("radius"), "searches").checkpoint()
-    near_listed = count_within(origins.drop("searches"), placed.where("listed").select("lat", "lon", F.lit(1).cast("long").alias("weight")))
+    near_listed = any_within(origins.drop("searches"), placed.where("listed").select("lat", "lon"))
     left = origins.join(near_listed, "id", "left_anti").checkpoint()
     served = origins.agg(F.coalesce(F.sum("searches"), F.lit(0))).first()[0] - left.agg(F.coalesce(F.sum("searches"), F.lit(0))).first()[0]
     # Positions that the same cities reach are one row, so that rounds needn't look at positions again.

@@ -68,6 +68,16 @@ def test_counts_within_reach_measure_only_points_at_the_edge(spark, monkeypatch)
     assert sum(pairs) < 20 * 4000 / 2
 
 
+def test_groups_found_within_reach_are_not_searched_further(spark, monkeypatch):
+    draw, pairs, at_edge = random.Random(12), [], service._points_at_edge
+    monkeypatch.setattr(service, "_points_at_edge", lambda cells, grid: pairs.append(at_edge(cells, grid).count()) or at_edge(cells, grid))
+    places = _crowd(spark, draw, 4000, "lat double, lon double").withColumn("city", F.lit("BOSTON"))
+    origins = _crowd(spark, draw, 20, "origin_lat double, origin_lon double").select(
+        F.concat_ws(" ", "origin_lat", "origin_lon").alias("id"), "origin_lat", "origin_lon", F.lit(5.0).alias("radius"))
+    assert service.groups_within(origins, places, ["city"]).count() == 20
+    assert sum(pairs) < 20 * 4000 / 10
+
+
 def test_counts_within_reach_equal_all_pairs(spark):
     draw = random.Random(4)
     points, origins = _positions(draw, 500), _positions(draw, 40)
