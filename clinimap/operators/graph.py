@@ -53,9 +53,10 @@ def connected_components(edges: DataFrame, node: str = "npi", via: str = "addres
 
     Nodes are linked when they share a value of ``via``.  Each value links its
     nodes to the least of them rather than to each other, so a campus with a
-    large share of the nodes adds one edge a node.
+    large share of the nodes adds one edge a node.  ``edges`` are read once.
     """
-    links = edges.select(node, via).distinct()
+    checkpoint_dir(edges.sparkSession)
+    links = edges.select(node, via).distinct().checkpoint()
     least = links.where(F.col(via).isNotNull()).groupBy(via).agg(F.min(node).alias("b"))
     roots = component_roots(links.join(least, via).select(F.col(node).alias("a"), "b"))
     grouped = (links.select(node).distinct().join(roots.withColumnRenamed("node", node), node, "left")

@@ -36,3 +36,15 @@ def record(number="1000000001", first="Ana", last="Doe", taxonomies=(tax(),), ad
 
 def registry(spark, rows):
     return spark.createDataFrame(rows, REGISTRY_RECORD)
+
+
+def counting_reads(spark, df):
+    """``df``, and a counter of how many of its rows were computed so far."""
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    return df.mapInPandas(count, df.schema), read

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from builders import counting_reads
 from clinimap.operators.graph import connected_components
 
 
@@ -70,3 +71,10 @@ def test_coordinate_outliers(spark):
                                      "postal_code string, address_purpose string, latitude double, longitude double")
     got = sorted((r.number, r.zip5) for r in coordinate_outliers(df).collect())
     assert got == [("4", "02114"), ("8", "02108"), ("9", "01850")]
+
+
+def test_edges_are_read_once(spark):
+    edges = spark.createDataFrame([(f"n{i}", f"k{i // 2}") for i in range(20)], "npi string, address_key string")
+    counted, read = counting_reads(spark, edges)
+    assert len(connected_components(counted).collect()) == 20
+    assert read.value == 20
