@@ -22,18 +22,17 @@ STREET_WORDS = {
 
 
 def median_position(rows: DataFrame, keys: Sequence[str], lat: str = "latitude", lon: str = "longitude") -> DataFrame:
-    """Per group the exact median latitude and longitude, as ``median_lat, median_lon``; each is taken alone.
+    """Per group the exact median latitude and longitude, as ``median_lat, median_lon``, each taken alone, and its ``rows``.
 
     Equal coordinates of a group are counted before they are shuffled to it, so
-    the group's task holds its distinct coordinates but not its rows.
+    the group's task holds its distinct coordinates but not its rows.  The
+    input is read once for both.
     """
-    found = None
-    for column, name in ((lat, "median_lat"), (lon, "median_lon")):
-        value = F.col(column).cast("double").alias("value")
-        counts = rows.select(*keys, value).groupBy(*keys, "value").agg(F.count("*").alias("times"))
-        median = counts.groupBy(*keys).agg(F.percentile("value", 0.5, F.col("times")).alias(name))
-        found = median if found is None else found.join(median, list(keys))
-    return found
+    both = F.array(*[F.struct(F.lit(axis).alias("axis"), F.col(c).cast("double").alias("value")) for axis, c in (("lat", lat), ("lon", lon))])
+    counts = rows.select(*keys, F.explode(both).alias("c")).groupBy(*keys, "c.axis", "c.value").agg(F.count("*").alias("times"))
+    of = lambda axis, column: F.when(F.col("axis") == axis, F.col(column))
+    return counts.groupBy(*keys).agg(*[F.percentile(of(axis, "value"), 0.5, F.col("times")).alias(f"median_{axis}") for axis in ("lat", "lon")],
+                                     F.sum(of("lat", "times")).alias("rows"))
 
 
 def locate_addresses(staged: DataFrame, every: DataFrame) -> DataFrame:
@@ -42,29 +41,29 @@ def locate_addresses(staged: DataFrame, every: DataFrame) -> DataFrame:
     ``staged`` are staging addresses, ``every`` all addresses of the registry.
     An address without usable coordinates takes the medians over those with the
     same cleaned address, else the same ZIP code, else the same city; ``source``
-    says which. Each level is looked up only for addresses that need it.
+    says which.  ``every`` is read once; all levels take their medians from its
+    stored positions.
     """
+    checkpoint_dir(staged.sparkSession)
     clean = {"_addr1": clean_address_text("address_1"), "_city": clean_address_text("city"),
              "_state": F.upper(F.trim("state")), "_zip5": zip5("postal_code")}
     levels = {"address": ["_addr1", "_city", "_state", "_zip5"], "zip": ["_zip5"], "city": ["_city", "_state"]}
     columns = [c for c in staged.columns if c not in ("latitude", "longitude", "address_purpose", "address_2")]
     own = staged.where("address_purpose = 'LOCATION'").withColumns(clean).withColumn("_own", usable_coordinates("latitude", "longitude"))
-    known = every.where(usable_coordinates("latitude", "longitude")).withColumns(clean)
+    known = every.where(usable_coordinates("latitude", "longitude")).select(
+        *[c.alias(name) for name, c in clean.items()], "latitude", "longitude").checkpoint()
 
-    result = columns + ["latitude", "longitude", "source"]
-    found = own.where("_own").withColumns({c: F.col(c).cast("double") for c in ("latitude", "longitude")}).withColumn("source", F.lit("own"))
-    found, left = found.select(*result), own.where("not _own").drop("latitude", "longitude")
+    placed = own
     for source, keys in levels.items():
         given = F.lit(True)
         for key in keys:
             given = given & F.coalesce(F.col(key) != "", F.lit(False))
         medians = median_position(known.where(given), keys)
-        placed = left.join(medians, keys, "left")
-        found = found.unionByName(placed.where("median_lat is not null").select(
-            *columns, F.col("median_lat").alias("latitude"), F.col("median_lon").alias("longitude"), F.lit(source).alias("source")))
-        left = placed.where("median_lat is null").drop("median_lat", "median_lon")
-    nowhere = F.lit(None).cast("double")
-    return found.unionByName(left.select(*columns, nowhere.alias("latitude"), nowhere.alias("longitude"), F.lit("none").alias("source")))
+        placed = placed.join(medians.select(*keys, F.struct(
+            F.col("median_lat").alias("latitude"), F.col("median_lon").alias("longitude"), F.lit(source).alias("source")).alias(f"_by_{source}")), keys, "left")
+    itself = F.struct(*[F.col(c).cast("double").alias(c) for c in ("latitude", "longitude")], F.lit("own").alias("source"))
+    first = F.coalesce(F.when(F.col("_own"), itself), *[F.col(f"_by_{source}") for source in levels])
+    return placed.withColumn("_at", first).select(*columns, "_at.latitude", "_at.longitude", F.coalesce("_at.source", F.lit("none")).alias("source"))
 
 
 def one_spaced(text: str | Column) -> Column:
@@ -105,7 +104,7 @@ def underserved_areas(every: DataFrame, practices: DataFrame, searches: DataFram
     """
     checkpoint_dir(every.sparkSession)
     in_areas = every.where(usable_coordinates("latitude", "longitude")).withColumn("zip5", F.substring("postal_code", 1, 5))
-    centres = median_position(in_areas.where(F.col("zip5").rlike(r"^[0-9]{5}\z")), ["zip5"]).toDF("zip5", "lat", "lon").checkpoint()
+    centres = median_position(in_areas.where(F.col("zip5").rlike(r"^[0-9]{5}\z")), ["zip5"]).drop("rows").toDF("zip5", "lat", "lon").checkpoint()
     places = practices.where(usable_coordinates("latitude", "longitude")).select(
         "number", F.col("latitude").cast("double").alias("lat"), F.col("longitude").cast("double").alias("lon")).checkpoint()
     origins = centres.select(F.col("zip5").alias("id"), F.col("lat").alias("origin_lat"), F.col("lon").alias("origin_lon"), F.lit(reach).alias("radius"))

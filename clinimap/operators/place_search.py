@@ -20,13 +20,12 @@ def registry_places(addresses: DataFrame) -> DataFrame:
     """``place, terms, rows, lat, lon``: every ZIP code and city of the registry with its centre and the texts that mean it."""
     located = addresses.where(usable_coordinates("latitude", "longitude")).select(
         clean_address_text("city").alias("city"), F.upper(F.trim("state")).alias("state"), zip5("postal_code").alias("zip5"), "latitude", "longitude")
-    zips = located.where(F.col("zip5").rlike(r"^[0-9]{5}\z")).select(
-        F.col("zip5").alias("place"), F.array("zip5").alias("terms"), "latitude", "longitude")
-    cities = located.where("city != '' and state != ''").select(
-        F.concat_ws(", ", "city", "state").alias("place"), F.array("city", F.concat_ws(" ", "city", "state")).alias("terms"), "latitude", "longitude")
-    rows = zips.unionByName(cities)
+    area = F.when(F.col("zip5").rlike(r"^[0-9]{5}\z"), F.struct(F.col("zip5").alias("place"), F.array("zip5").alias("terms")))
+    city = F.when((F.col("city") != "") & (F.col("state") != ""), F.struct(
+        F.concat_ws(", ", "city", "state").alias("place"), F.array("city", F.concat_ws(" ", "city", "state")).alias("terms")))
+    rows = located.select(F.explode(F.array_compact(F.array(area, city))).alias("p"), "latitude", "longitude")
     keys = ["place", "terms"]
-    return rows.groupBy(*keys).agg(F.count("*").alias("rows")).join(median_position(rows, keys), keys).select(
+    return median_position(rows.select("p.*", "latitude", "longitude"), keys).select(
         *keys, "rows", F.col("median_lat").alias("lat"), F.col("median_lon").alias("lon"))
 
 

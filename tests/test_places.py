@@ -9,7 +9,7 @@ from statistics import median
 import pytest
 from pyspark.sql import functions as F
 
-from builders import addr, record, registry, tax
+from builders import addr, counting_reads, record, registry, tax
 from clinimap.operators import areas, nearest, service
 from clinimap.operators.registry import current_records
 from clinimap.operators.staging import registry_addresses, stage_addresses
@@ -131,3 +131,11 @@ def test_underserved_areas_equal_all_pairs(spark):
         assert r.nearest_miles == pytest.approx(min(miles(r.lat, r.lon, *at[2:]) for at in practices))
         assert r.providers == len({at[0] for at in practices if miles(r.lat, r.lon, *at[2:]) <= 50})
         assert r.searches == sum(miles(r.lat, r.lon, *at[1:]) <= 50 for at in searches)
+
+
+def test_locating_addresses_reads_the_registry_once(spark):
+    rows = [record(f"{i}", addresses=(addr(street=f"{i % 3} Main St", lat=None if i % 2 else 42.0 + i, lon=-71.0),)) for i in range(12)]
+    records = current_records(registry(spark, rows))
+    every, read = counting_reads(spark, registry_addresses(records))
+    assert len(areas.locate_addresses(stage_addresses(records), every).collect()) == 12
+    assert read.value == 12
