@@ -18,7 +18,7 @@ CLOSING = ".,;:!?"  # punctuation that a byte-level tokenizer parts from the let
 _printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
 SPACE_LETTER = "\u0120"
 BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in _printable)}
-CACHED_PIECES = 1_500_000
+CACHED_PIECES = 400_000  # about 60 MB, which a worker process keeps between tasks
 CACHED_LENGTH = 40
 
 _encoders: dict[str, Encoder] = {}

@@ -309,3 +309,10 @@ def test_web_archives(spark):
     assert [r[0] for r in warc.read_records(io.BytesIO(members))] == [1, 2]
     with pytest.raises(EOFError):
         list(warc.read_records(io.BytesIO(members[:-5])))
+
+
+def test_encoder_keeps_a_bounded_number_of_pieces():
+    own = Encoder(tokenizer_file())
+    for start in range(0, 600_000, 50_000):
+        own.encode([" ".join(f"w{i}" for i in range(start, start + 50_000))])
+    assert len(own.cache) < 500_000
